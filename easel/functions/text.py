@@ -27,7 +27,7 @@ SMALL_WORDS = (
 )
 
 # ASCII punctuation, the same set as Python's string.punctuation.
-_PUNCT = r"\p{Punct}"
+_PUNCT_CHARS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # Characters that have case (upper, lower or title case, including the Other_* properties).
 _CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
 
@@ -36,29 +36,46 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _capitalise_part(part: Column) -> Column:
-    lead = F.regexp_extract(part, rf"^({_PUNCT}*)", 1)
-    rest = F.substr(part, F.length(lead) + 1)
+def _part_facts(part: Column) -> Column:
+    return F.struct(part.alias("p"), F.ltrim(part, F.lit(_PUNCT_CHARS)).alias("rest"))
+
+
+def _capitalise_part(s: Column) -> Column:
+    """Upper-case the first character after leading punctuation, and the third after ``mc``."""
+    p, rest = s["p"], s["rest"]
+    lead = F.substr(p, F.lit(1), F.length(p) - F.length(rest))
     mc = rest.startswith("mc") & (F.length(rest) >= 3)
-    return F.when(
-        mc,
-        F.concat(lead, F.lit("Mc"), F.upper(F.substr(rest, F.lit(3), F.lit(1))), F.substr(rest, F.lit(4))),
-    ).otherwise(F.concat(lead, F.upper(F.substr(rest, F.lit(1), F.lit(1))), F.substr(rest, F.lit(2))))
+    head = F.when(mc, F.concat(F.lit("Mc"), F.upper(F.substr(rest, F.lit(3), F.lit(1))))).otherwise(
+        F.upper(F.substr(rest, F.lit(1), F.lit(1)))
+    )
+    tail = F.when(mc, F.substr(rest, F.lit(4))).otherwise(F.substr(rest, F.lit(2)))
+    return F.concat(lead, head, tail)
 
 
 def headline_case(title: Column | str) -> Column:
-    """Headline case; NULL stays NULL."""
+    """Headline case; NULL stays NULL.
+
+    Spark evaluates lambda bodies without sharing repeated sub-expressions, so each word's
+    facts (small or not, given its place) and each part's trimmed form are first computed into
+    structs by one ``transform`` and then consumed by the next. Trims by a character set stand
+    in for regular expressions.
+    """
     words = F.split(F.lower(_as_col(title)), " ", -1)
     last = F.size(words) - 1
 
-    def one_word(word: Column, i: Column) -> Column:
-        core = F.regexp_replace(word, rf"^{_PUNCT}+|{_PUNCT}+$", "")
-        after_stop = F.coalesce(F.get(words, i - 1).rlike("[:?!]$"), F.lit(False))
-        keep_small = core.isin(*SMALL_WORDS) & (i > 0) & (i < last) & ~after_stop
-        capitalised = F.array_join(F.transform(F.split(word, "-", -1), _capitalise_part), "-")
-        return F.when(keep_small, word).otherwise(capitalised)
+    def facts(word: Column, i: Column) -> Column:
+        core = F.btrim(word, F.lit(_PUNCT_CHARS))
+        prev_end = F.substr(F.get(words, i - 1), F.lit(-1), F.lit(1))
+        after_stop = F.coalesce(prev_end.isin(":", "?", "!"), F.lit(False))
+        small = core.isin(*SMALL_WORDS) & (i > 0) & (i < last) & ~after_stop
+        return F.struct(word.alias("w"), small.alias("small"))
+
+    def one_word(s: Column) -> Column:
+        parts = F.transform(F.split(s["w"], "-", -1), _part_facts)
+        capitalised = F.array_join(F.transform(parts, _capitalise_part), "-")
+        return F.when(s["small"], s["w"]).otherwise(capitalised)
 
-    return F.array_join(F.transform(words, one_word), " ")
+    return F.array_join(F.transform(F.transform(words, facts), one_word), " ")
 
 
 def word_case(title: Column | str) -> Column:
@@ -79,27 +96,38 @@ def strip_title_quotes(title: Column | str) -> Column:
 
     ``"QUIET COVE"`` and ``\"\"\"QUIET COVE\"\"\"`` both give ``QUIET COVE``; inner quotes stay;
     NULL and empty stay as they are. Applying it twice equals applying it once.
+
+    The peeling loop has a closed form: with ``lead`` and ``trail`` the runs of spaces and
+    quotes at each end, ``k`` = the smaller quote count of the two runs is the number of pairs
+    removed; what survives of each run starts (or ends) at its next quote. Only character-set
+    trims and ``substring_index`` are used, no regular expression or loop.
     """
     t = F.trim(_as_col(title))
-    lead = F.regexp_extract(t, r'^([ "]*)', 1)
-    trail = F.regexp_extract(t, r'([ "]*)$', 1)
-
-    def quotes_in(s: Column) -> Column:
-        return F.length(s) - F.length(F.replace(s, F.lit('"'), F.lit("")))
-
-    only_quotes = F.length(lead) == F.length(t)
-    pairs = F.least(quotes_in(lead), quotes_in(trail))
-    peeled = F.aggregate(
-        F.sequence(F.lit(1), pairs),
-        t,
-        lambda acc, _: F.trim(F.substr(acc, F.lit(2), F.length(acc) - 2)),
-    )
-    odd_quotes = F.when(quotes_in(t) % 2 == 1, F.lit('"')).otherwise(F.lit(""))
-    return (
-        F.when(t.isNull(), t)
-        .when(only_quotes, odd_quotes)
-        .when(pairs > 0, peeled)
-        .otherwise(t)
+    n = F.length(t)
+    lead_len = n - F.length(F.ltrim(t, F.lit(' "')))
+    trail_len = n - F.length(F.rtrim(t, F.lit(' "')))
+    lead = F.substr(t, F.lit(1), lead_len)
+    trail = F.substr(t, n - trail_len + 1, trail_len)
+
+    def quotes_in(x: Column) -> Column:
+        return F.length(x) - F.length(F.replace(x, F.lit('"'), F.lit("")))
+
+    q_lead, q_trail = quotes_in(lead), quotes_in(trail)
+    k = F.least(q_lead, q_trail)
+    quote = F.lit('"')
+    kept_lead = F.when(
+        q_lead > k,
+        F.concat(quote, F.call_function("substring_index", lead, quote, k - q_lead)),
+    ).otherwise(F.lit(""))
+    kept_trail = F.when(
+        q_trail > k,
+        F.concat(F.call_function("substring_index", trail, quote, q_trail - k), quote),
+    ).otherwise(F.lit(""))
+    middle = F.substr(t, lead_len + 1, n - lead_len - trail_len)
+    only_quotes = lead_len == n
+    odd_quotes = F.when(quotes_in(t) % 2 == 1, quote).otherwise(F.lit(""))
+    return F.when(t.isNull(), t).when(only_quotes, odd_quotes).otherwise(
+        F.concat(kept_lead, middle, kept_trail)
     )
 
 

@@ -21,14 +21,22 @@ from pyspark.sql import functions as F
 from easel.session import cut_lineage
 
 
-def min_label_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def min_label_components(
+    edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200
+) -> DataFrame:
     """Component label (smallest node id) of every node.
 
-    ``edges`` has columns ``node`` (BIGINT) and ``value``; ``nodes`` has ``node`` and lists
-    every node, including those without edges. Returns ``node``, ``label``.
+    ``edges`` has columns ``node`` (BIGINT) and ``value``; a NULL value links nothing but
+    still lists its node. ``nodes`` (column ``node``) may add nodes without any edge row.
+    Returns ``node``, ``label``. The NULL test runs on the materialised edge list, so it is
+    never pushed down into the scan ahead of the work that computes the values.
     """
-    edges = cut_lineage(edges.select("node", "value").distinct())
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    all_edges = cut_lineage(edges.select("node", "value").distinct(), "edges")
+    edges = all_edges.filter(F.col("value").isNotNull())
+    node_ids = all_edges.select("node")
+    if nodes is not None:
+        node_ids = node_ids.unionByName(nodes.select("node"))
+    labels = cut_lineage(node_ids.distinct().withColumn("label", F.col("node")), "labels")
     for _ in range(max_rounds):
         value_label = edges.join(labels, "node").groupBy("value").agg(F.min("label").alias("vl"))
         pulled = edges.join(value_label, "value").groupBy("node").agg(F.min("vl").alias("pl"))
@@ -43,7 +51,7 @@ def min_label_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 2
                 F.least(F.col("h.label"), F.coalesce(F.col("p.label"), F.col("h.label"))).alias("label"),
             )
         )
-        new_labels = cut_lineage(jumped)
+        new_labels = cut_lineage(jumped, "labels")
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), "node")

@@ -48,7 +48,7 @@ AS_OF_DEFAULT = dt.datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RAW_ROWS)
+    return read_table(spark, folder, RAW_ROWS, spread=True)
 
 
 def _processed(spark: SparkSession, folder: str) -> DataFrame:
@@ -547,9 +547,7 @@ def title_linked_groups(spark: SparkSession, folder: str) -> DataFrame:
     p = _processed(spark, folder)
     node = (F.col("season").cast("bigint") * F.lit(1 << 32) + F.col("episode").cast("bigint")).alias("node")
     title = text.title_key("title", fold_case=True).alias("value")
-    edges = p.select(node, title).filter(F.col("value").isNotNull())
-    nodes = p.select(node)
-    labels = min_label_components(edges, nodes)
+    labels = min_label_components(p.select(node, title))
     return labels.select(
         (F.col("node") / F.lit(1 << 32)).cast("int").alias("season"),
         (F.col("node") % F.lit(1 << 32)).cast("int").alias("episode"),

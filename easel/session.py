@@ -37,11 +37,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_base(spark)}/easel-work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a plan that reads it.
+def cut_lineage(df: DataFrame, purpose: str = "cut") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    Used between iterations and before steps that must see one fixed copy of the data; a
-    reliable checkpoint survives the loss of any executor.
+    The returned plan starts from files, so its lineage is cut: iterations do not grow their
+    plans, every later step sees one fixed copy of the data, and the copy survives the loss
+    of any executor. The plan is computed exactly once (a reliable RDD checkpoint of an
+    unpersisted DataFrame would compute it twice).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{_shared_base(spark)}/easel-cuts/{purpose}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -23,9 +23,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a catalogue folder."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table of a catalogue folder.
+
+    With ``spread``, a table that scans as fewer splits than the cluster has task slots (a
+    small file with one large row group, say) is dealt round-robin over all slots, so the
+    per-row cleaning that follows is not confined to one task. A large table scans as many
+    more splits than slots and is left alone, so this adds no shuffle at scale. Column pruning
+    and filters still reach the scan below the repartition.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
 
 
 def register_tables(spark: SparkSession, folder: str, names=TABLES) -> None:

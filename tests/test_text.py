@@ -86,10 +86,19 @@ def test_word_case_equals_str_title_on_ascii(spark, titles):
     assert _apply(spark, word_case, titles) == [t.title() for t in titles]
 
 
-@settings(max_examples=30, deadline=None)
-@given(st.lists(st.text(alphabet=' "AB', max_size=8), min_size=1, max_size=20))
-def test_strip_title_quotes_is_idempotent(spark, titles):
+def peel(t: str) -> str:
+    """The quote-peeling loop, one pair at a time, as a brute-force reference."""
+    t = t.strip(" ")
+    while len(t) >= 2 and t[0] == '"' and t[-1] == '"':
+        t = t[1:-1].strip(" ")
+    return t
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=' "AB', max_size=9), min_size=1, max_size=25))
+def test_strip_title_quotes_matches_the_loop_and_is_idempotent(spark, titles):
     once = _apply(spark, strip_title_quotes, titles)
+    assert once == [peel(t) for t in titles]
     assert _apply(spark, strip_title_quotes, once) == once
 
 
