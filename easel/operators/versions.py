@@ -8,7 +8,8 @@ of file and partition layout.
 
 Top-1 per key is a ``row_number() = 1`` filter, which Catalyst turns into a partial
 ``WindowGroupLimit`` before the shuffle: each map task forwards at most one row per key, so a
-hot key cannot flood one reducer.
+hot key cannot flood one reducer. Scans that need every row in order (numbering, forward
+fill, consecutive pairs) use segmented scans that split hot keys over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from easel.operators.segments import fill_forward, next_in_order, number_in_order
+
 KEY = ("season", "episode")
 RECENCY = ("ingestion_timestamp", "source_file_name")
 
@@ -53,9 +56,13 @@ def number_versions(
     order: Sequence[Column] | None = None,
     name: str = "version_num",
 ) -> DataFrame:
-    """Add ``name``: 1 for each key's newest row, counting up without gaps."""
+    """Add ``name``: 1 for each key's newest row, counting up without gaps.
+
+    Exact repeats take consecutive numbers in either order. The numbering is a segmented
+    scan (:mod:`easel.operators.segments`), so a hot key is numbered by many tasks.
+    """
     order = list(order) if order is not None else newest_first(df, key)
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return number_in_order(df, key, order, name)
 
 
 def latest_per_key(
@@ -87,16 +94,10 @@ def fill_missing_flags(
 ) -> DataFrame:
     """Fill each NULL flag from the nearest older version of the same key that has a value.
 
-    Non-NULL values never change and newer versions never feed older ones: the frame runs
-    from the key's oldest row up to the current one.
+    Non-NULL values never change and newer versions never feed older ones: values only flow
+    forward along the key's oldest-first order, through a segmented scan.
     """
-    w = (
-        Window.partitionBy(*key)
-        .orderBy(*oldest_first(df, key))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    fill = {f: F.last(F.col(f), ignorenulls=True).over(w) for f in flags}
-    return df.select(*[fill[c].alias(c) if c in fill else F.col(c) for c in df.columns])
+    return fill_forward(df, key, oldest_first(df, key), flags)
 
 
 def flag_corrections(
@@ -108,24 +109,24 @@ def flag_corrections(
     """One row per flag that differs between a row and the next older row of its key.
 
     NULL differs from true and from false. Output: key, ``flag``, the newer row's ``ts``,
-    ``old_value`` and ``new_value``.
+    ``old_value`` and ``new_value``. A key's oldest row yields nothing.
     """
-    w = Window.partitionBy(*key).orderBy(*newest_first(df, key))
-    older = {f: F.lead(F.col(f)).over(w) for f in flags}
-    has_older = F.lead(F.lit(1)).over(w).isNotNull()
+    paired = next_in_order(df, key, newest_first(df, key), flags)
     changes = F.filter(
         F.array(
             *[
-                F.struct(F.lit(f).alias("flag"), older[f].alias("old_value"), F.col(f).alias("new_value"))
+                F.struct(
+                    F.lit(f).alias("flag"),
+                    F.col(f"__next_{f}").alias("old_value"),
+                    F.col(f).alias("new_value"),
+                )
                 for f in flags
             ]
         ),
         lambda s: ~s["old_value"].eqNullSafe(s["new_value"]),
     )
-    stepped = df.select(*key, F.col(ts), has_older.alias("__has_older"), changes.alias("__changes"))
-    return stepped.filter("__has_older").select(
-        *key, F.inline("__changes").alias("flag", "old_value", "new_value"), ts
-    ).select(*key, "flag", ts, "old_value", "new_value")
+    stepped = paired.filter("__has_next").select(*key, F.col(ts), changes.alias("__changes"))
+    return stepped.select(*key, F.inline("__changes"), ts).select(*key, "flag", ts, "old_value", "new_value")
 
 
 def merge_versions(current: DataFrame | None, batch: DataFrame, key: Sequence[str] = KEY) -> DataFrame:

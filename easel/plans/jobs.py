@@ -47,8 +47,9 @@ UTC = dt.timezone.utc
 AS_OF_DEFAULT = dt.datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, RAW_ROWS, spread=True)
+def _raw(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """The raw rows; ``spread`` for jobs that do per-row parsing or casing work."""
+    return read_table(spark, folder, RAW_ROWS, spread=spread)
 
 
 def _processed(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,19 +82,19 @@ def _now() -> dt.datetime:
 
 def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Flag columns chosen by type (BIGINT not excluded), as one map per row."""
-    return clean.select_by_type(_raw(spark, folder), DEFAULT_EXCLUDE)
+    return clean.select_by_type(_raw(spark, folder, spread=False), DEFAULT_EXCLUDE)
 
 
 def cast_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with every flag cast to BOOLEAN, everything else untouched."""
-    df = clean.cast_flags(_raw(spark, folder))
+    df = clean.cast_flags(_raw(spark, folder, spread=False))
     flags = clean_flag_columns(df)
     return with_flag_map(df, flags, ("file_id", "episode", "title"), ("notes",))
 
 
 def keep_raw_code(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows plus ``season_episode_text``, an exact copy of the raw code."""
-    return _raw_report(clean.keep_raw_code(_raw(spark, folder)), ("season_episode_text",))
+    return _raw_report(clean.keep_raw_code(_raw(spark, folder, spread=False)), ("season_episode_text",))
 
 
 def parse_episode(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +193,7 @@ def match_count_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_equals(spark: SparkSession, folder: str, column: str = "episode", value: str = "S01E01") -> DataFrame:
     """Raw rows whose column equals ``value`` exactly (NULL never matches)."""
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder, spread=False)
     return _raw_report(raw.filter(F.col(column) == F.lit(value)))
 
 
@@ -243,7 +244,7 @@ def chain_transforms(spark: SparkSession, folder: str, at: dt.datetime | None =
 
 def stamp_ingestion_time(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
     """Raw rows stamped with the run's ingestion time."""
-    return _raw_report(lineage.stamp_ingestion_time(_raw(spark, folder), at=at), ("ingestion_timestamp",))
+    return _raw_report(lineage.stamp_ingestion_time(_raw(spark, folder, spread=False), at=at), ("ingestion_timestamp",))
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,7 +263,7 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table read through its catalog name."""
-    name = catalog.register_view(_raw(spark, folder), "raw_paintings")
+    name = catalog.register_view(_raw(spark, folder, spread=False), "raw_paintings")
     return _raw_report(spark.table(name))
 
 
@@ -270,12 +271,12 @@ def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_flag_values(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
+    raw = _raw(spark, folder, spread=False)
     return audit.invalid_flag_values(raw, raw_flag_columns(raw))
 
 
 def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.duplicate_raw_rows(_raw(spark, folder))
+    return audit.duplicate_raw_rows(_raw(spark, folder, spread=False))
 
 
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
