@@ -25,12 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from easel.operators.audit import quarantine_bad_codes
-from easel.operators.clean import clean_records
+from easel.functions.codes import invalid_reason
+from easel.operators.clean import cast_flags, parse_episode
 from easel.operators.lineage import uri_of_path
-from easel.plans.processed import stamp_writes
 from easel.plans.runs import SUCCEEDED, committed_files, succeeded_runs
-from easel.schema import DEFAULT_EXCLUDE
+from easel.schema import DEFAULT_EXCLUDE, PROCESSED_HEAD, PROCESSED_TAIL, clean_flag_columns
 from easel.session import cut_lineage
 from easel.sources.catalog import register_parquet
 from easel.sources.parquet import append_parquet
@@ -80,18 +79,45 @@ def batch_rows(
     raw: DataFrame, files: DataFrame, at: dt.datetime, exclude: Iterable[str] = DEFAULT_EXCLUDE
 ) -> DataFrame:
     """The processed rows a run writes for ``files``: valid rows, cleaned and stamped ``at``."""
-    chosen = raw.join(files.select("file_id"), "file_id", "left_semi")
-    cleaned = clean_records(chosen, exclude=exclude, on_error="drop")
+    staged = stage_rows(raw, files, at, exclude)
+    return valid_part(staged)
+
+
+def stage_rows(
+    raw: DataFrame, files: DataFrame, at: dt.datetime, exclude: Iterable[str] = DEFAULT_EXCLUDE
+) -> DataFrame:
+    """Every raw row of ``files``, cleaned and stamped, with the raw title and a reject reason.
+
+    One pass computes both what a run appends (rows whose reason is NULL) and what it sets
+    aside, so the parsing and casing work is done once per run.
+    """
+    chosen = raw.join(files.select("file_id"), "file_id", "left_semi").select(
+        "*", F.col("title").alias("__raw_title"), invalid_reason("episode").alias("__reason")
+    )
+    cleaned = parse_episode(cast_flags(chosen, exclude), on_error="null")
     writes = files.select(
         "file_id",
         F.lit(at).cast("timestamp").alias("ingestion_timestamp"),
         uri_of_path("path").alias("source_file_name"),
     )
-    return stamp_writes(cleaned, writes)
+    return cleaned.join(writes, "file_id")
+
+
+def valid_part(staged: DataFrame) -> DataFrame:
+    """The rows of a staged batch that are appended, in processed-table column order."""
+    flags = clean_flag_columns(staged)
+    tail = [c for c in PROCESSED_TAIL if c in staged.columns]
+    return staged.filter(F.col("__reason").isNull()).select(*PROCESSED_HEAD, *flags, *tail)
 
 
-def rejected_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
-    return quarantine_bad_codes(raw.join(files.select("file_id"), "file_id", "left_semi"))
+def rejected_part(staged: DataFrame) -> DataFrame:
+    """The rows of a staged batch that go to quarantine, as the raw rows and a reason."""
+    return staged.filter(F.col("__reason").isNotNull()).select(
+        "file_id",
+        F.col("season_episode_text").alias("episode"),
+        F.col("__raw_title").alias("title"),
+        F.col("__reason").alias("reason"),
+    )
 
 
 def next_run_id(runs: DataFrame) -> int:
@@ -123,12 +149,15 @@ def run_ingest(
     """Run one ingest over ``files`` (listing rows) and return the rows it appended.
 
     The file list is materialised once at the start, so a file landing mid-run is neither
-    read nor recorded. Steps run in order and an exception stops the later ones; progress is
-    committed only after the data and the ledger rows are written.
+    read nor recorded; the cleaned rows are materialised once, so the appended rows and the
+    quarantined rows come from one pass over the raw rows. Steps run in order and an
+    exception stops the later ones; progress is committed only after the data and the ledger
+    rows are written.
     """
-    fixed = cut_lineage(files.select(*LISTING))
-    batch = batch_rows(raw, fixed, at, exclude)
-    append_parquet(rejected_rows(raw, fixed), target.quarantine)
+    fixed = cut_lineage(files.select(*LISTING), "pending")
+    staged = cut_lineage(stage_rows(raw, fixed, at, exclude), "staged")
+    batch = valid_part(staged)
+    append_parquet(rejected_part(staged), target.quarantine)
     wrote = append_parquet(batch, target.processed)
     ledger_rows = fixed.select(
         *LISTING,

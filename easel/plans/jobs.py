@@ -416,9 +416,24 @@ def filter_any_flag(spark: SparkSession, folder: str) -> DataFrame:
     return processed_report(features.filter_any_flag(_processed(spark, folder)))
 
 
-def latest_feature_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagship: newest version of each painting with a wanted feature, best matches first."""
-    return features.latest_feature_matches(_processed(spark, folder))
+def latest_feature_matches(spark: SparkSession, folder: str, result_dir: str | None = None) -> DataFrame:
+    """Flagship: newest version of each painting with a wanted feature, best matches first.
+
+    The ordered result is also saved to a result folder (CSV with a header and a position
+    column); the returned rows are read back from it in that order.
+    """
+    ranked = _ranked_matches(spark, folder)
+    out = result_dir or work_dir(spark, "results")
+    export.export_csv(ranked, out)
+    saved = export.read_export(spark, out, ranked.schema)
+    return saved.orderBy("position").select("title", "season", "episode", *WANTED_FLAGS)
+
+
+def _ranked_matches(spark: SparkSession, folder: str) -> DataFrame:
+    result = features.latest_feature_matches(_processed(spark, folder))
+    return with_position(features.with_match_count(result), features.match_order()).select(
+        "position", "title", "season", "episode", *WANTED_FLAGS
+    )
 
 
 def order_by_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,10 +448,7 @@ def order_by_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def result_export(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship result with positions, saved as CSV with a header and read back."""
-    result = features.latest_feature_matches(_processed(spark, folder))
-    placed = with_position(
-        features.with_match_count(result), features.match_order()
-    ).select("position", "title", "season", "episode", *WANTED_FLAGS)
+    placed = _ranked_matches(spark, folder)
     out = work_dir(spark, "results")
     export.export_csv(placed, out)
     return export.read_export(spark, out, placed.schema).orderBy("position")
