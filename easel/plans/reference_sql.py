@@ -142,3 +142,137 @@ FROM rows JOIN writes USING (file_id)
 GROUP BY season, episode
 """
 
+# The 67 feature flag columns of painting_rows, in header order.
+_FLAGS = (
+    "apple_frame aurora_borealis barn beach boat bridge building bushes cabin cactus circle_frame "
+    "cirrus cliff clouds conifer cumulus deciduous guest_painter_a dock double_oval_frame farm fence "
+    "fire florida_frame flowers fog framed grass guest half_circle_frame half_oval_frame hills lake "
+    "lakes lighthouse mill moon mountain mountains night ocean oval_frame palm_trees path person "
+    "portrait rectangle_3d_frame rectangular_frame river rocks seashell_frame snow snowy_mountain "
+    "split_frame guest_painter_b structure sun tomb_frame tree trees triple_frame waterfall waves "
+    "windmill window_frame winter wood_framed"
+).split()
+
+# The processed table: valid raw rows cleaned and stamped once per (file_id, run_id) write.
+_PROCESSED = f"""
+SELECT {_SEASON} AS season, {_EPISODE} AS episode, episode AS season_episode_text,
+       {_HEADLINE.format(t="title")} AS title,
+       {", ".join(f'"{f}" <> 0 AS "{f}"' for f in _FLAGS)},
+       notes, w.ingestion_timestamp, w.source_file_name, w.run_id
+FROM painting_rows JOIN ({_WRITES}) w USING (file_id)
+WHERE {_VALID}
+"""
+
+_NEWEST_FIRST = ", ".join(
+    f'"{c}" DESC NULLS LAST'
+    for c in ("ingestion_timestamp", "source_file_name", "season_episode_text", "title", *_FLAGS, "notes")
+)
+
+# Version numbers, newest first within each key.
+VERSION_NUMBER = f"""
+SELECT season, episode, ingestion_timestamp, source_file_name, title,
+       CAST(row_number() OVER (PARTITION BY season, episode ORDER BY {_NEWEST_FIRST}) AS INTEGER) AS version_num
+FROM ({_PROCESSED})
+"""
+
+_LATEST = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY season, episode ORDER BY {_NEWEST_FIRST}) AS rn
+  FROM ({_PROCESSED})
+) WHERE rn = 1
+"""
+
+# How common each flag is among the newest versions.
+FLAG_FREQUENCIES = " UNION ALL ".join(
+    f"""SELECT '{f}' AS flag, count(*) FILTER (WHERE "{f}") AS n_true,
+       count(*) FILTER (WHERE NOT "{f}") AS n_false, count(*) FILTER (WHERE "{f}" IS NULL) AS n_null,
+       CASE WHEN count("{f}") > 0 THEN count(*) FILTER (WHERE "{f}") / count("{f}") END AS share_true
+FROM latest"""
+    for f in _FLAGS
+)
+FLAG_FREQUENCIES = f"WITH latest AS ({_LATEST}) " + FLAG_FREQUENCIES
+
+# The three best-matching newest versions per season.
+TOP_MATCHES_PER_SEASON = f"""
+SELECT season, episode, title, match_count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT season, episode, title, match_count,
+         row_number() OVER (PARTITION BY season ORDER BY match_count DESC NULLS LAST, episode) AS rank
+  FROM (
+    SELECT *, CAST(waterfall AS INTEGER) + CAST(mountain AS INTEGER) + CAST(clouds AS INTEGER) AS match_count
+    FROM ({_LATEST}) WHERE waterfall OR mountain OR clouds
+  )
+) WHERE rank <= 3
+"""
+
+# Keys first seen in each run, with the running total.
+NEW_KEYS_PER_RUN = f"""
+WITH firsts AS (
+  SELECT season, episode, arg_min(run_id, (ingestion_timestamp, run_id)) AS run_id,
+         min(ingestion_timestamp) AS ts
+  FROM ({_PROCESSED}) GROUP BY season, episode
+),
+per_run AS (SELECT run_id, min(ts) AS ts, count(*) AS new_keys FROM firsts GROUP BY run_id)
+SELECT run_id, new_keys,
+       CAST(sum(new_keys) OVER (ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_keys
+FROM per_run
+"""
+
+# Delay from landing to the first committed ingestion, and the runs it took.
+INGEST_LAG = """
+WITH ok AS (
+  SELECT l.* FROM ingest_ledger l JOIN ingest_runs r USING (run_id) WHERE r.status = 'SUCCEEDED'
+),
+first AS (SELECT file_id, min(ingestion_timestamp) AS committed_at FROM ok GROUP BY file_id)
+SELECT f.file_id, f.landed_at, c.committed_at,
+       (epoch_us(c.committed_at) - epoch_us(f.landed_at)) / 1000000.0 AS lag_seconds,
+       CAST((SELECT count(DISTINCT l.run_id) FROM ingest_ledger l
+             WHERE l.file_id = f.file_id AND l.ingestion_timestamp <= c.committed_at) AS INTEGER) AS attempts
+FROM landing_files f JOIN first c USING (file_id)
+"""
+
+# Wanted flags set in each cleaned row.
+MATCH_COUNT = f"""
+SELECT {_SEASON} AS season, {_EPISODE} AS episode,
+       CAST(waterfall <> 0 AS INTEGER) + CAST(mountain <> 0 AS INTEGER) + CAST(clouds <> 0 AS INTEGER) AS match_count
+FROM painting_rows WHERE {_VALID}
+"""
+
+# Cleaned values in a text template.
+FORMAT_LABEL = f"""
+SELECT {_SEASON} AS season, {_EPISODE} AS episode,
+       'Season ' || {_SEASON} || ', episode ' || {_EPISODE} || ': ' || {_HEADLINE.format(t="title")} AS label
+FROM painting_rows WHERE {_VALID}
+"""
+
+# Raw rows repeated exactly within the table.
+DUPLICATE_RAW_ROWS = """
+SELECT file_id, episode, title, copies FROM (
+  SELECT *, count(*) AS copies FROM painting_rows GROUP BY ALL
+) WHERE copies > 1
+"""
+
+# Rows of each catalogue table.
+ROW_COUNT = """
+SELECT 'painting_rows' AS table_name, count(*) AS row_count FROM painting_rows
+UNION ALL SELECT 'landing_files', count(*) FROM landing_files
+UNION ALL SELECT 'ingest_ledger', count(*) FROM ingest_ledger
+UNION ALL SELECT 'ingest_runs', count(*) FROM ingest_runs
+"""
+
+# Keys whose newest version came from a file exported earlier than another of the key's files.
+STALE_WINS = f"""
+WITH p AS (
+  SELECT season, episode, ingestion_timestamp, source_file_name,
+         try_strptime(regexp_extract(source_file_name, 'batch=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '%Y-%m-%d')::DATE AS batch
+  FROM ({_PROCESSED})
+),
+k AS (
+  SELECT season, episode, arg_max(source_file_name, (ingestion_timestamp, source_file_name)) AS winning_file,
+         max(batch) AS newest_batch
+  FROM p GROUP BY season, episode
+)
+SELECT season, episode, winning_file,
+       try_strptime(regexp_extract(winning_file, 'batch=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), '%Y-%m-%d')::DATE AS winning_batch,
+       newest_batch
+FROM k WHERE winning_batch < newest_batch
+"""

@@ -23,6 +23,16 @@ CASES = {
     "run_row_counts": (jobs.run_row_counts, sql.RUN_ROW_COUNTS),
     "uncommitted_writes": (jobs.uncommitted_writes, sql.UNCOMMITTED_WRITES),
     "key_version_counts": (jobs.key_version_counts, sql.KEY_VERSION_COUNTS),
+    "version_number": (jobs.version_number, sql.VERSION_NUMBER),
+    "flag_frequencies": (jobs.flag_frequencies, sql.FLAG_FREQUENCIES),
+    "top_matches_per_season": (jobs.top_matches_per_season, sql.TOP_MATCHES_PER_SEASON),
+    "new_keys_per_run": (jobs.new_keys_per_run, sql.NEW_KEYS_PER_RUN),
+    "ingest_lag": (jobs.ingest_lag, sql.INGEST_LAG),
+    "match_count": (jobs.match_count_rows, sql.MATCH_COUNT),
+    "format_label": (jobs.format_label, sql.FORMAT_LABEL),
+    "duplicate_raw_rows": (jobs.duplicate_raw_rows, sql.DUPLICATE_RAW_ROWS),
+    "row_count": (jobs.row_count, sql.ROW_COUNT),
+    "stale_wins": (jobs.stale_wins, sql.STALE_WINS),
 }
 
 
@@ -45,8 +55,10 @@ def canon(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
-    if isinstance(value, float) and math.isnan(value):
-        return None
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, dt.date):
+        return value.isoformat()
     return value
 
 
