@@ -276,3 +276,28 @@ SELECT season, episode, winning_file,
        newest_batch
 FROM k WHERE winning_batch < newest_batch
 """
+
+# Raw flag values other than 0, 1 and NULL, per file.
+INVALID_FLAG_VALUES = "SELECT file_id, flag, bad_value, count(*) AS row_count FROM (" + " UNION ALL ".join(
+    f"""SELECT file_id, '{f}' AS flag, "{f}" AS bad_value FROM painting_rows WHERE "{f}" NOT IN (0, 1)"""
+    for f in _FLAGS
+) + ") GROUP BY file_id, flag, bad_value"
+
+# How each landing file's header differs from the union of all headers.
+HEADER_DRIFT_REPORT = """
+WITH named AS (
+  SELECT file_id, path,
+         CASE WHEN header IS NULL OR trim(header) = '' THEN []::VARCHAR[]
+              ELSE list_transform(string_split(header, ','), lambda n: lower(trim(n))) END AS names
+  FROM landing_files
+),
+all_names AS (SELECT list_distinct(flatten(list(names))) AS u FROM named)
+SELECT file_id, path, CAST(len(names) AS INTEGER) AS n_columns,
+       list_sort(list_filter(u, lambda x: NOT list_contains(names, x))) AS missing
+FROM named, all_names
+"""
+
+# The first rows of the current table by season and episode.
+PREVIEW = f"""
+SELECT season, episode, title, ingestion_timestamp FROM ({_LATEST}) ORDER BY season, episode LIMIT 20
+"""

@@ -33,6 +33,9 @@ CASES = {
     "duplicate_raw_rows": (jobs.duplicate_raw_rows, sql.DUPLICATE_RAW_ROWS),
     "row_count": (jobs.row_count, sql.ROW_COUNT),
     "stale_wins": (jobs.stale_wins, sql.STALE_WINS),
+    "invalid_flag_values": (jobs.invalid_flag_values, sql.INVALID_FLAG_VALUES),
+    "header_drift_report": (jobs.header_drift_report, sql.HEADER_DRIFT_REPORT),
+    "preview": (jobs.preview, sql.PREVIEW),
 }
 
 
@@ -59,6 +62,8 @@ def canon(value):
         return None if math.isnan(value) else round(value, 9)
     if isinstance(value, dt.date):
         return value.isoformat()
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 
