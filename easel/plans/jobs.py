@@ -429,6 +429,35 @@ def latest_feature_matches(spark: SparkSession, folder: str, result_dir: str | N
     return saved.orderBy("position").select("title", "season", "episode", *WANTED_FLAGS)
 
 
+# The flagship written as chained CTEs in Spark SQL over a registered processed table: number
+# each key's versions, keep the newest with a wanted flag, score it, order best matches first.
+FEATURE_MATCHES_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY season, episode
+    ORDER BY ingestion_timestamp DESC, source_file_name DESC, title DESC,
+             waterfall DESC, mountain DESC, clouds DESC
+  ) AS row_num
+  FROM {table}
+),
+matched AS (
+  SELECT title, season, episode, waterfall, mountain, clouds,
+         CAST(waterfall AS INT) + CAST(mountain AS INT) + CAST(clouds AS INT) AS match_count
+  FROM numbered
+  WHERE row_num = 1 AND (waterfall = true OR mountain = true OR clouds = true)
+)
+SELECT title, season, episode, waterfall, mountain, clouds
+FROM matched
+ORDER BY match_count DESC NULLS LAST, mountain DESC NULLS LAST, waterfall DESC NULLS LAST
+"""
+
+
+def cte_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship as Spark SQL: CTEs with ``*``, column lists and aliased expressions."""
+    name = catalog.register_view(_processed(spark, folder), "processed_paintings")
+    return spark.sql(FEATURE_MATCHES_SQL.format(table=name))
+
+
 def _ranked_matches(spark: SparkSession, folder: str) -> DataFrame:
     result = features.latest_feature_matches(_processed(spark, folder))
     return with_position(features.with_match_count(result), features.match_order()).select(

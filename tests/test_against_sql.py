@@ -14,6 +14,7 @@ from easel.plans import reference_sql as sql
 TABLES = ("painting_rows", "landing_files", "ingest_ledger", "ingest_runs")
 CASES = {
     "latest_feature_matches": (jobs.latest_feature_matches, sql.LATEST_FEATURE_MATCHES),
+    "cte_projection": (jobs.cte_projection, sql.LATEST_FEATURE_MATCHES),
     "extract_code_parts": (jobs.extract_code_parts, sql.EXTRACT_CODE_PARTS),
     "string_to_int": (jobs.string_to_int, sql.STRING_TO_INT),
     "add_constant": (jobs.add_constant, sql.ADD_CONSTANT),
