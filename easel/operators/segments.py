@@ -48,7 +48,8 @@ def number_in_order(
     """Add ``name``: each row's 1-based place within its key in ``order`` (no gaps)."""
     seg = segment_rows(df, key, order)
     per = seg.groupBy(*key, SEG).agg(F.count(F.lit(1)).alias("__n"), F.min(POS).alias("__first"))
-    per = per.select(*key, SEG, "__first", F.coalesce(F.sum("__n").over(_before(key)), F.lit(0)).alias("__done"))
+    done = F.coalesce(F.sum("__n").over(_before(key)), F.lit(0)).alias("__done")
+    per = per.select(*key, SEG, "__first", done)
     placed = seg.join(per, [*key, SEG])
     number = (F.col("__done") + F.col(POS) - F.col("__first") + 1).cast("int")
     return placed.select(*df.columns, number.alias(name))
@@ -96,13 +97,22 @@ def fill_forward(
     carried = per.select(
         *key,
         SEG,
-        *[F.last(F.col(f"__tail_{c}"), ignorenulls=True).over(_before(key)).alias(f"__carry_{c}") for c in columns],
+        *[
+            F.last(F.col(f"__tail_{c}"), ignorenulls=True).over(_before(key)).alias(f"__carry_{c}")
+            for c in columns
+        ],
     )
     local = seg.select(
-        *[F.last(F.col(c), ignorenulls=True).over(upto).alias(c) if c in columns else F.col(c) for c in df.columns],
+        *[
+            F.last(F.col(c), ignorenulls=True).over(upto).alias(c) if c in columns else F.col(c)
+            for c in df.columns
+        ],
         SEG,
     )
     filled = local.join(carried, [*key, SEG])
     return filled.select(
-        *[F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns]
+        *[
+            F.coalesce(F.col(c), F.col(f"__carry_{c}")).alias(c) if c in columns else F.col(c)
+            for c in df.columns
+        ]
     )

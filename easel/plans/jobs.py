@@ -244,7 +244,8 @@ def chain_transforms(spark: SparkSession, folder: str, at: dt.datetime | None =
 
 def stamp_ingestion_time(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
     """Raw rows stamped with the run's ingestion time."""
-    return _raw_report(lineage.stamp_ingestion_time(_raw(spark, folder, spread=False), at=at), ("ingestion_timestamp",))
+    stamped = lineage.stamp_ingestion_time(_raw(spark, folder, spread=False), at=at)
+    return _raw_report(stamped, ("ingestion_timestamp",))
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,7 +399,8 @@ def merge_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     latest = _latest(spark, folder)
-    return latest.orderBy("season", "episode").limit(n).select("season", "episode", "title", "ingestion_timestamp")
+    first = latest.orderBy("season", "episode").limit(n)
+    return first.select("season", "episode", "title", "ingestion_timestamp")
 
 
 def sql_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,9 @@ def register_parquet(
     and refreshed otherwise. Returns the qualified table name.
     """
     table = name or table_name_for(path)
-    qualified = quoted(table) if database is None else f"{quoted(ensure_database(spark, database))}.{quoted(table)}"
+    qualified = quoted(table)
+    if database is not None:
+        qualified = f"{quoted(ensure_database(spark, database))}.{qualified}"
     merged = spark.read.option("mergeSchema", "true").parquet(path).schema
     if spark.catalog.tableExists(qualified.replace("`", "")):
         current = spark.table(qualified).schema
