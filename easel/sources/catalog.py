@@ -34,8 +34,9 @@ def register_parquet(
 ) -> str:
     """Register (or re-register) the Parquet folder ``path`` as an external table.
 
-    The table is re-created when the folder's merged schema differs from the registered one,
-    and refreshed otherwise. Returns the qualified table name.
+    The table is re-created when it points at another folder or the folder's merged schema
+    differs from the registered one, and refreshed otherwise (new files of the same folder).
+    Returns the qualified table name.
     """
     table = name or table_name_for(path)
     qualified = quoted(table)
@@ -43,8 +44,8 @@ def register_parquet(
         qualified = f"{quoted(ensure_database(spark, database))}.{qualified}"
     merged = spark.read.option("mergeSchema", "true").parquet(path).schema
     if spark.catalog.tableExists(qualified.replace("`", "")):
-        current = spark.table(qualified).schema
-        if current == merged:
+        same_place = _normalise(table_location(spark, qualified)) == _normalise(path)
+        if same_place and spark.table(qualified).schema == merged:
             spark.sql(f"REFRESH TABLE {qualified}")
             return qualified
         spark.sql(f"DROP TABLE {qualified}")
@@ -55,6 +56,21 @@ def register_parquet(
     return qualified
 
 
+def table_location(spark: SparkSession, qualified: str) -> str | None:
+    """The storage location of a catalog table, if it has one."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+    for r in rows:
+        if r["col_name"] == "Location":
+            return r["data_type"]
+    return None
+
+
+def _normalise(location: str | None) -> str | None:
+    if location is None:
+        return None
+    return re.sub(r"^file:/+", "/", location).rstrip("/")
+
+
 def register_view(df: DataFrame, name: str) -> str:
     """Register a DataFrame under ``name`` for SQL (a session-scoped view)."""
     df.createOrReplaceTempView(name)
