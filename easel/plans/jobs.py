@@ -456,7 +456,7 @@ ORDER BY match_count DESC NULLS LAST, mountain DESC NULLS LAST, waterfall DESC N
 
 def cte_projection(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship as Spark SQL: CTEs with ``*``, column lists and aliased expressions."""
-    name = catalog.register_view(_processed(spark, folder), "processed_paintings")
+    name = catalog.register_view(_processed(spark, folder), "processed_replay")
     return spark.sql(FEATURE_MATCHES_SQL.format(table=name))
 
 
