@@ -48,7 +48,7 @@ def header_drift_report(spark: SparkSession, landing: DataFrame) -> DataFrame:
     """Per landing file: its column count and the union names its header lacks, sorted.
 
     The union of header names is schema-level metadata (a few dozen names), so it is the only
-    thing brought to the driver; the per-file comparison runs as one projection.
+    thing brought to the Spark driver; the per-file comparison runs as one projection.
     """
     names = landing.select(F.explode(header_names()).alias("name")).distinct()
     union = sorted(r["name"] for r in names.collect())
