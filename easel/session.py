@@ -22,16 +22,6 @@ def _shared_base(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/_easel_checkpoints"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set on the context if it is not yet."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    sc.setCheckpointDir(_shared_base(spark))
-    return sc.getCheckpointDir()
-
-
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's outputs, under the shared checkpoint folder."""
     return f"{_shared_base(spark)}/easel-work/{purpose}-{uuid.uuid4().hex[:12]}"

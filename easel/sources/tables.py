@@ -10,6 +10,7 @@ A catalogue folder holds ``<name>.parquet`` for each table:
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 RAW_ROWS = "painting_rows"
@@ -30,12 +31,17 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     small file with one large row group, say) is dealt round-robin over all slots, so the
     per-row cleaning that follows is not confined to one task. A large table scans as many
     more splits than slots and is left alone, so this adds no shuffle at scale. Column pruning
-    and filters still reach the scan below the repartition.
+    and filters still reach the scan below the repartition. Sessions without a local Spark
+    context (Spark Connect) skip the check.
     """
     df = spark.read.parquet(table_path(folder, name))
     if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        try:
+            slots = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except PySparkNotImplementedError:
+            return df
+        if splits < slots:
             df = df.repartition(slots)
     return df
 
