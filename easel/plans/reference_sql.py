@@ -301,3 +301,42 @@ FROM named, all_names
 PREVIEW = f"""
 SELECT season, episode, title, ingestion_timestamp FROM ({_LATEST}) ORDER BY season, episode LIMIT 20
 """
+
+
+def _strip_quotes(t: str) -> str:
+    """Quote peeling of the expression ``t`` (same rule as easel.functions.text)."""
+    t0 = f"trim({t})"
+    n = f"length({t0})"
+    lead_len = f"({n} - length(ltrim({t0}, ' \"')))"
+    trail_len = f"({n} - length(rtrim({t0}, ' \"')))"
+    lead = f"substr({t0}, 1, {lead_len})"
+    trail = f"substr({t0}, {n} - {trail_len} + 1, {trail_len})"
+    q_lead = f"(length({lead}) - length(replace({lead}, '\"', '')))"
+    q_trail = f"(length({trail}) - length(replace({trail}, '\"', '')))"
+    k = f"least({q_lead}, {q_trail})"
+    kept_lead = (
+        f"CASE WHEN {q_lead} > {k} THEN '\"' || array_to_string(string_split({lead}, '\"')[{k} + 2:], '\"') "
+        "ELSE '' END"
+    )
+    kept_trail = (
+        f"CASE WHEN {q_trail} > {k} THEN array_to_string(string_split({trail}, '\"')[1:{q_trail} - {k}], '\"') || '\"' "
+        "ELSE '' END"
+    )
+    middle = f"substr({t0}, {lead_len} + 1, {n} - {lead_len} - {trail_len})"
+    odd = f"CASE WHEN ({n} - length(replace({t0}, '\"', ''))) % 2 = 1 THEN '\"' ELSE '' END"
+    return (
+        f"CASE WHEN {t} IS NULL THEN NULL WHEN {lead_len} = {n} THEN {odd} "
+        f"ELSE {kept_lead} || {middle} || {kept_trail} END"
+    )
+
+
+# Raw titles without enclosing quote marks and outer spaces.
+STRIP_TITLE_QUOTES = f"SELECT title AS raw_title, {_strip_quotes('title')} AS title FROM painting_rows"
+
+# Titles (quotes and outer spaces removed) that several keys hold in their newest versions.
+SHARED_TITLES = f"""
+SELECT title, count(*) AS n_keys, list_sort(list(printf('S%02dE%02d', season, episode))) AS keys
+FROM (SELECT {_strip_quotes('title')} AS title, season, episode FROM ({_LATEST}))
+WHERE title IS NOT NULL AND title <> ''
+GROUP BY title HAVING count(*) >= 2
+"""

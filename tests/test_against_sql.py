@@ -37,6 +37,8 @@ CASES = {
     "invalid_flag_values": (jobs.invalid_flag_values, sql.INVALID_FLAG_VALUES),
     "header_drift_report": (jobs.header_drift_report, sql.HEADER_DRIFT_REPORT),
     "preview": (jobs.preview, sql.PREVIEW),
+    "strip_title_quotes": (jobs.strip_title_quotes, sql.STRIP_TITLE_QUOTES),
+    "shared_titles": (jobs.shared_titles, sql.SHARED_TITLES),
 }
 
 
