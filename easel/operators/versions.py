@@ -129,6 +129,18 @@ def flag_corrections(
     return stepped.select(*key, F.inline("__changes"), ts).select(*key, "flag", ts, "old_value", "new_value")
 
 
+def summarise_corrections(corrections: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Per flag and direction (old value, new value): corrections and distinct keys affected.
+
+    A partial aggregate over the corrections, so a flag corrected in most keys still costs one
+    partial row per task; the distinct-key count is planned as a two-level aggregate.
+    """
+    return corrections.groupBy("flag", "old_value", "new_value").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.countDistinct(*key).alias("keys"),
+    )
+
+
 def merge_versions(current: DataFrame | None, batch: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Upsert ``batch`` into ``current``: insert missing keys, replace a key when the row is newer.
 

@@ -390,6 +390,12 @@ def flag_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return versions.flag_corrections(p, clean_flag_columns(p))
 
 
+def flag_corrections_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per flag and direction, how often consecutive versions corrected it and in how many keys."""
+    p = _processed(spark, folder)
+    return versions.summarise_corrections(versions.flag_corrections(p, clean_flag_columns(p)))
+
+
 def merge_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each ingestion batch, in time order, into a current table kept on disk."""
     p = _processed(spark, folder)

@@ -125,3 +125,23 @@ def test_merge_order_does_not_matter(history):
     ba = sorted(merge_versions(merge_versions(None, b), a).collect())
     assert ab == ba == sorted(latest_per_key(history).collect())
     assert sorted(merge_versions(latest_per_key(history), b).collect()) == ab
+
+
+def test_corrections_summary(spark):
+    from easel.operators.versions import summarise_corrections
+
+    df = rows(
+        spark,
+        [
+            (1, 1, "S01E01", "T", True, False, None, None, T1, "a.csv"),
+            (1, 1, "S01E01", "T", False, False, True, None, T2, "b.csv"),
+            (1, 2, "S01E02", "T", True, False, None, None, T1, "a.csv"),
+            (1, 2, "S01E02", "T", False, False, None, None, T3, "c.csv"),
+        ],
+    )
+    flags = ["waterfall", "mountain", "clouds"]
+    got = {
+        (r["flag"], r["old_value"], r["new_value"]): (r["changes"], r["keys"])
+        for r in summarise_corrections(flag_corrections(df, flags)).collect()
+    }
+    assert got == {("waterfall", True, False): (2, 2), ("clouds", None, True): (1, 1)}
