@@ -145,3 +145,19 @@ def test_corrections_summary(spark):
         for r in summarise_corrections(flag_corrections(df, flags)).collect()
     }
     assert got == {("waterfall", True, False): (2, 2), ("clouds", None, True): (1, 1)}
+
+
+def test_merging_a_batch_again_changes_nothing(spark, history, tmp_folder):
+    from easel.plans.merge import merge_batch
+    from easel.sources.parquet import read_parquet_folder
+
+    path = f"{tmp_folder}/current"
+    early = history.filter(F.col("ingestion_timestamp") <= T1)
+    late = history.filter(F.col("ingestion_timestamp") > T1)
+    merge_batch(spark, path, early, 4, first=True)
+    merge_batch(spark, path, late, 4, first=False)
+    once = sorted(read_parquet_folder(spark, path).drop("key_bucket").select(*history.columns).collect())
+    merge_batch(spark, path, late, 4, first=False)
+    merge_batch(spark, path, early, 4, first=False)
+    again = sorted(read_parquet_folder(spark, path).drop("key_bucket").select(*history.columns).collect())
+    assert once == again == sorted(latest_per_key(history).collect())
