@@ -1,16 +1,14 @@
-"""Connected components of keys linked through shared values (for example titles).
+"""Connected components over edge lists, and of keys linked through shared values.
 
-Keys and link values form a bipartite graph with one edge per distinct (key, value); no
-key-to-key pairs are ever built, so a value shared by many keys costs one edge per key rather
-than one per pair. Components are found by min-label propagation with pointer jumping:
+Components come from alternating star contraction. In the large-star step every node links its
+larger neighbours to the smallest node it sees; in the small-star step it links its smaller
+neighbours, and itself, to that node. Both keep components intact and replace edges one for
+one, so the edge list never grows, and every component shrinks to a star around its smallest
+node in a number of rounds that grows with the logarithm of the longest path. There is no limit
+on rounds: the loop ends when the edges stop changing.
 
-1. every value takes the smallest label of its keys (a grouped ``min``, partial-aggregated);
-2. every key takes the smallest label among its values and its own;
-3. every key jumps to its label's label, which halves chain lengths.
-
-Each round cuts lineage through a reliable checkpoint, and rounds stop when no label changes.
-Labels only ever decrease and always name a key of the same component, so the fixed point
-labels each component with its smallest key.
+Keys that share a value are linked to the value's smallest key, one edge per key, so a value
+held by many keys costs no pairs.
 """
 
 from __future__ import annotations
@@ -18,48 +16,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from easel.session import cut_lineage
+from easel.session import cut_lineage, release
+
+
+def _smallest(links: DataFrame) -> DataFrame:
+    """For each u of ``links`` (u, v): m, the smallest of u and all its v.
+
+    Written before anything joins it, so that adaptive execution can split the rows of a node
+    with very many links.
+    """
+    return cut_lineage(links.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "stars")
+
+
+def _round(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over links (u, v) with u > v."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    seen = _smallest(both)
+    large = both.join(seen, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    large = cut_lineage(large.distinct(), "links")
+    held = _smallest(large)
+    joined = large.join(held, "u")
+    small = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(held.select("u", F.col("m").alias("v")))
+    after = cut_lineage(small.filter("u <> v").distinct(), "links")
+    release(seen, large, held)
+    return after
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component label (the smallest node reachable) of every node that ``edges`` names.
+
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type; direction, repeats and
+    self-loops make no difference, and edges with a NULL end are ignored. Returns ``node``,
+    ``label``; without edges, an empty table.
+    """
+    given = cut_lineage(edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL"), "edges")
+    links = given.filter("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = cut_lineage(links.distinct(), "links")
+    before, now = None, _state(links)
+    while now[0] and now != before:
+        after = _round(links)
+        release(links)
+        links, before, now = after, now, _state(after)
+    nodes = given.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    labels = links.select(F.col("u").alias("node"), F.col("v").alias("label"))
+    found = nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    found = cut_lineage(found, "components")
+    release(given, links)
+    return found
+
+
+def _state(links: DataFrame) -> tuple:
+    """Count and hash sum of a list of distinct links: equal for equal lists."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
-def min_label_components(
-    edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200
-) -> DataFrame:
-    """Component label (smallest node id) of every node.
+def linked_by_value(edges: DataFrame) -> DataFrame:
+    """Component label (smallest node) of every node, linked by the values that nodes share.
 
-    ``edges`` has columns ``node`` (BIGINT) and ``value``; a NULL value links nothing but
-    still lists its node. ``nodes`` (column ``node``) may add nodes without any edge row.
-    Returns ``node``, ``label``. The NULL test runs on the materialised edge list, so it is
-    never pushed down into the scan ahead of the work that computes the values.
+    ``edges`` has columns ``node`` and ``value``; a NULL value links nothing but still lists its
+    node. Returns ``node``, ``label``.
     """
-    all_edges = cut_lineage(edges.select("node", "value").distinct(), "edges")
-    edges = all_edges.filter(F.col("value").isNotNull())
-    node_ids = all_edges.select("node")
-    if nodes is not None:
-        node_ids = node_ids.unionByName(nodes.select("node"))
-    labels = cut_lineage(node_ids.distinct().withColumn("label", F.col("node")), "labels")
-    for _ in range(max_rounds):
-        value_label = edges.join(labels, "node").groupBy("value").agg(F.min("label").alias("vl"))
-        pulled = edges.join(value_label, "value").groupBy("node").agg(F.min("vl").alias("pl"))
-        hooked = labels.join(pulled, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label")
-        )
-        jumped = (
-            hooked.alias("h")
-            .join(hooked.alias("p"), F.col("h.label") == F.col("p.node"), "left")
-            .select(
-                F.col("h.node").alias("node"),
-                F.least(F.col("h.label"), F.coalesce(F.col("p.label"), F.col("h.label"))).alias("label"),
-            )
-        )
-        new_labels = cut_lineage(jumped, "labels")
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    held = cut_lineage(edges.select("node", "value").distinct(), "values")
+    # The NULL test runs on the written list, so it is never pushed below the work that makes the values.
+    first = cut_lineage(held.filter("value IS NOT NULL").groupBy("value").agg(F.min("node").alias("first")), "values")
+    links = held.join(first, "value", "left").select(
+        F.col("node").alias("src"), F.coalesce("first", "node").alias("dst")
+    )
+    found = connected_components(links)
+    release(held, first)
+    return found

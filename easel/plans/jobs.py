@@ -21,7 +21,7 @@ from easel.functions import codes
 from easel.functions import text
 from easel.functions.flags import match_count
 from easel.operators import audit, clean, compose, features, lineage, similarity, versions
-from easel.operators.graph import min_label_components
+from easel.operators.graph import linked_by_value
 from easel.operators.ordering import with_position
 from easel.plans import ingest as ingest_plan
 from easel.plans import merge as merge_plan
@@ -597,7 +597,7 @@ def title_linked_groups(spark: SparkSession, folder: str) -> DataFrame:
     p = _processed(spark, folder)
     node = (F.col("season").cast("bigint") * F.lit(1 << 32) + F.col("episode").cast("bigint")).alias("node")
     title = text.title_key("title", fold_case=True).alias("value")
-    labels = min_label_components(p.select(node, title))
+    labels = linked_by_value(p.select(node, title))
     return labels.select(
         (F.col("node") / F.lit(1 << 32)).cast("int").alias("season"),
         (F.col("node") % F.lit(1 << 32)).cast("int").alias("episode"),

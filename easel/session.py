@@ -9,9 +9,13 @@ which a cluster keeps on shared storage; it never picks a machine-local temporar
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that cut_lineage wrote in this process, by the DataFrame that reads them.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_base(spark: SparkSession) -> str:
     """``spark.checkpoint.dir`` if the session names it, else a folder in the table warehouse."""
@@ -38,4 +42,19 @@ def cut_lineage(df: DataFrame, purpose: str = "cut") -> DataFrame:
     spark = df.sparkSession
     path = f"{_shared_base(spark)}/easel-cuts/{purpose}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    cut = spark.read.schema(df.schema).parquet(path)
+    _written[cut] = path
+    return cut
+
+
+def release(*cuts: DataFrame) -> None:
+    """Delete the copies that ``cut_lineage`` wrote for these DataFrames.
+
+    For copies that nothing reads any more: steps of a loop, or inputs of a later copy. Other
+    DataFrames are left alone.
+    """
+    for cut in cuts:
+        if path := _written.pop(cut, None):
+            spark = cut.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

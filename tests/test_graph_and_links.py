@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from easel.operators.graph import min_label_components
+from easel.operators.graph import linked_by_value
 from easel.operators.similarity import near_duplicates
 
 
@@ -39,8 +39,8 @@ def test_components_match_union_find(spark):
     nodes += list(range(200, 231))
     edges += chain
     e = spark.createDataFrame(edges, "node bigint, value string")
-    n = spark.createDataFrame([(x,) for x in nodes], "node bigint")
-    got = {r["node"]: r["label"] for r in min_label_components(e, n).collect()}
+    e = e.unionByName(spark.createDataFrame([(x, None) for x in nodes], "node bigint, value string"))
+    got = {r["node"]: r["label"] for r in linked_by_value(e).collect()}
     assert got == brute_components(nodes, edges)
 
 
@@ -87,3 +87,11 @@ def test_near_duplicates_match_brute_force(spark):
                     seen.add(nxt)
                     todo.append(nxt)
         assert b in seen
+
+
+def test_a_long_chain_forms_one_group(spark):
+    """Nodes linked in the order 0, n, n-1, ..., 1, where the smallest label has the longest way."""
+    order = [0, *range(1000, 0, -1)]
+    rows = [(node, f"link{i + side}") for i, node in enumerate(order) for side in (0, 1)]
+    found = linked_by_value(spark.createDataFrame(rows, "node bigint, value string"))
+    assert {(r["node"], r["label"]) for r in found.collect()} == {(node, 0) for node in order}
