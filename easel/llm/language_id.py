@@ -47,7 +47,7 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= 7:
         splits = np.arange(max(0, 2 ** (languages - 1) - 1))
         bits = [np.ones(len(splits), int), *((splits >> i) & 1 for i in range(languages - 1))]
-        return 2 * np.array(bits[:languages]).reshape(languages, -1) - 1
+        return 2 * np.array(bits[:languages], int).reshape(languages, len(splits)) - 1
     rng, width = np.random.default_rng(0), math.ceil(10 * math.log2(languages))
     codes = (2 * rng.integers(0, 2, (languages, width)) - 1 for _ in range(50))
     return max(codes, key=lambda c: -np.max(c @ c.T - 2 * width * np.eye(languages)))
