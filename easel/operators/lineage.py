@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def utc_time(at: dt.datetime) -> dt.datetime:
+    """``at`` with a time zone; a time without one is taken as UTC, whatever the host's zone."""
+    return at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+
+
 def stamp_ingestion_time(
     df: DataFrame, name: str = "ingestion_timestamp", at: dt.datetime | None = None
 ) -> DataFrame:
@@ -16,7 +21,7 @@ def stamp_ingestion_time(
     Without ``at`` the value is the query's current timestamp, which Spark fixes once per
     query, so every row of one run carries the same stamp. Pass ``at`` for reproducible runs.
     """
-    value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    value = F.current_timestamp() if at is None else F.lit(utc_time(at)).cast("timestamp")
     return df.withColumn(name, value)
 
 

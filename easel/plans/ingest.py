@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from easel.functions.codes import invalid_reason
 from easel.operators.clean import cast_flags, parse_episode
-from easel.operators.lineage import uri_of_path
+from easel.operators.lineage import uri_of_path, utc_time
 from easel.plans.runs import SUCCEEDED, committed_files, succeeded_runs
 from easel.schema import DEFAULT_EXCLUDE, PROCESSED_HEAD, PROCESSED_TAIL, clean_flag_columns
 from easel.session import cut_lineage
@@ -97,7 +97,7 @@ def stage_rows(
     cleaned = parse_episode(cast_flags(chosen, exclude), on_error="null")
     writes = files.select(
         "file_id",
-        F.lit(at).cast("timestamp").alias("ingestion_timestamp"),
+        F.lit(utc_time(at)).cast("timestamp").alias("ingestion_timestamp"),
         uri_of_path("path").alias("source_file_name"),
     )
     return cleaned.join(writes, "file_id")
@@ -162,18 +162,18 @@ def run_ingest(
     ledger_rows = fixed.select(
         *LISTING,
         F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(at).cast("timestamp").alias("ingestion_timestamp"),
+        F.lit(utc_time(at)).cast("timestamp").alias("ingestion_timestamp"),
     )
     append_parquet(ledger_rows, target.ledger)
     finished = dt.datetime.now(dt.timezone.utc)
-    log = spark.createDataFrame([(run_id, job_name, at, finished, SUCCEEDED)], RUN_LOG_SCHEMA)
+    log = spark.createDataFrame([(run_id, job_name, utc_time(at), finished, SUCCEEDED)], RUN_LOG_SCHEMA)
     log.write.mode("append").parquet(target.runs)
     if not wrote:
         return spark.createDataFrame([], batch.schema)
     if target.table:
         register_parquet(spark, target.processed, target.table)
     return spark.read.parquet(target.processed).filter(
-        F.col("ingestion_timestamp") == F.lit(at).cast("timestamp")
+        F.col("ingestion_timestamp") == F.lit(utc_time(at)).cast("timestamp")
     )
 
 

@@ -47,9 +47,8 @@ UTC = dt.timezone.utc
 AS_OF_DEFAULT = dt.datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def _raw(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
-    """The raw rows; ``spread`` for jobs that do per-row parsing or casing work."""
-    return read_table(spark, folder, RAW_ROWS, spread=spread)
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, RAW_ROWS)
 
 
 def _processed(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +73,7 @@ def _cleaned_report(df: DataFrame) -> DataFrame:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(UTC).replace(tzinfo=None)
+    return dt.datetime.now(UTC)
 
 
 # Raw-row operators -------------------------------------------------------------------------
@@ -82,19 +81,19 @@ def _now() -> dt.datetime:
 
 def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Flag columns chosen by type (BIGINT not excluded), as one map per row."""
-    return clean.select_by_type(_raw(spark, folder, spread=False), DEFAULT_EXCLUDE)
+    return clean.select_by_type(_raw(spark, folder), DEFAULT_EXCLUDE)
 
 
 def cast_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with every flag cast to BOOLEAN, everything else untouched."""
-    df = clean.cast_flags(_raw(spark, folder, spread=False))
+    df = clean.cast_flags(_raw(spark, folder))
     flags = clean_flag_columns(df)
     return with_flag_map(df, flags, ("file_id", "episode", "title"), ("notes",))
 
 
 def keep_raw_code(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows plus ``season_episode_text``, an exact copy of the raw code."""
-    return _raw_report(clean.keep_raw_code(_raw(spark, folder, spread=False)), ("season_episode_text",))
+    return _raw_report(clean.keep_raw_code(_raw(spark, folder)), ("season_episode_text",))
 
 
 def parse_episode(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +192,7 @@ def match_count_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_equals(spark: SparkSession, folder: str, column: str = "episode", value: str = "S01E01") -> DataFrame:
     """Raw rows whose column equals ``value`` exactly (NULL never matches)."""
-    raw = _raw(spark, folder, spread=False)
+    raw = _raw(spark, folder)
     return _raw_report(raw.filter(F.col(column) == F.lit(value)))
 
 
@@ -244,7 +243,7 @@ def chain_transforms(spark: SparkSession, folder: str, at: dt.datetime | None =
 
 def stamp_ingestion_time(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
     """Raw rows stamped with the run's ingestion time."""
-    stamped = lineage.stamp_ingestion_time(_raw(spark, folder, spread=False), at=at)
+    stamped = lineage.stamp_ingestion_time(_raw(spark, folder), at=at)
     return _raw_report(stamped, ("ingestion_timestamp",))
 
 
@@ -264,7 +263,7 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The raw table read through its catalog name."""
-    name = catalog.register_view(_raw(spark, folder, spread=False), "raw_paintings")
+    name = catalog.register_view(_raw(spark, folder), "raw_paintings")
     return _raw_report(spark.table(name))
 
 
@@ -272,12 +271,12 @@ def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_flag_values(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder, spread=False)
+    raw = _raw(spark, folder)
     return audit.invalid_flag_values(raw, raw_flag_columns(raw))
 
 
 def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.duplicate_raw_rows(_raw(spark, folder, spread=False))
+    return audit.duplicate_raw_rows(_raw(spark, folder))
 
 
 def header_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,26 +436,22 @@ def latest_feature_matches(spark: SparkSession, folder: str, result_dir: str | N
     return saved.orderBy("position").select("title", "season", "episode", *WANTED_FLAGS)
 
 
-# The flagship written as chained CTEs in Spark SQL over a registered processed table: number
-# each key's versions, keep the newest with a wanted flag, score it, order best matches first.
+# Newest state of each painting by one grouped maximum (fields compare from left to right), then
+# the wanted features as an array, so that a list of any length reads the same.
 FEATURE_MATCHES_SQL = """
-WITH numbered AS (
-  SELECT *, row_number() OVER (
-    PARTITION BY season, episode
-    ORDER BY ingestion_timestamp DESC, source_file_name DESC, title DESC,
-             waterfall DESC, mountain DESC, clouds DESC
-  ) AS row_num
+WITH newest AS (
+  SELECT season, episode,
+         max(struct(ingestion_timestamp, source_file_name, title, waterfall, mountain, clouds)) AS seen
   FROM {table}
+  GROUP BY ALL
 ),
-matched AS (
-  SELECT title, season, episode, waterfall, mountain, clouds,
-         CAST(waterfall AS INT) + CAST(mountain AS INT) + CAST(clouds AS INT) AS match_count
-  FROM numbered
-  WHERE row_num = 1 AND (waterfall = true OR mountain = true OR clouds = true)
+shown AS (
+  SELECT *, array(seen.waterfall, seen.mountain, seen.clouds) AS wanted FROM newest
 )
-SELECT title, season, episode, waterfall, mountain, clouds
-FROM matched
-ORDER BY match_count DESC NULLS LAST, mountain DESC NULLS LAST, waterfall DESC NULLS LAST
+SELECT seen.title, season, episode, seen.waterfall, seen.mountain, seen.clouds
+FROM shown
+WHERE exists(wanted, flag -> flag)
+ORDER BY aggregate(wanted, 0, (n, flag) -> n + int(flag)) DESC, seen.mountain DESC, seen.waterfall DESC
 """
 
 

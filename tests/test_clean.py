@@ -8,38 +8,36 @@ from pyspark.sql import types as T
 from easel.operators.clean import cast_flags, clean_records, parse_episode, select_by_type
 from easel.functions.text import word_case
 
-NARROW = T.StructType(
-    [
-        T.StructField("episode", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("apple_frame", T.LongType()),
-        T.StructField("aurora_borealis", T.LongType()),
-        T.StructField("an_unmapped_field", T.IntegerType()),
-    ]
-)
+SCENES = "notes string, barn bigint, episode string, lighthouse bigint, title string, rating int"
 
 
 @pytest.fixture
 def narrow(spark):
-    rows = [("S01E01", "A WALK IN THE WOODS", 1, 0, 123), ("S03E13", "PEACEFUL WATERS", 0, 1, 321)]
-    return spark.createDataFrame(rows, NARROW)
+    """Three made-up scenes with the flags among the other columns."""
+    rows = [
+        ("first take", 0, "S12E07", 1, "HARBOUR AT THE EDGE OF NIGHT", 4),
+        (None, 1, "S4E11b", None, "old mcarthur barn", 5),
+        ("", 0, "S05E002", 0, None, None),
+    ]
+    return spark.createDataFrame(rows, SCENES)
 
 
-def test_pinned_narrow_table(narrow):
-    out = {r["season_episode_text"]: r for r in clean_records(narrow).collect()}
-    assert len(out) == 2
-    a, b = out["S01E01"], out["S03E13"]
-    assert (a["season"], a["episode"], a["title"]) == (1, 1, "A Walk in the Woods")
-    assert (b["season"], b["episode"], b["title"]) == (3, 13, "Peaceful Waters")
-    assert (a["apple_frame"], a["aurora_borealis"]) == (True, False)
-    assert (b["apple_frame"], b["aurora_borealis"]) == (False, True)
-    assert (a["an_unmapped_field"], b["an_unmapped_field"]) == (123, 321)
+def test_scenes_are_cleaned(narrow):
+    got = {
+        (r["season_episode_text"], r["season"], r["episode"], r["title"], r["barn"], r["lighthouse"], r["rating"])
+        for r in clean_records(narrow).collect()
+    }
+    assert got == {
+        ("S12E07", 12, 7, "Harbour at the Edge of Night", False, True, 4),
+        ("S4E11b", 4, 11, "Old McArthur Barn", True, None, 5),
+        ("S05E002", 5, 2, None, False, False, None),
+    }
 
 
 def test_output_types(narrow):
     types = dict(clean_records(narrow).dtypes)
     assert types["season"] == "int" and types["episode"] == "int"
-    assert types["apple_frame"] == "boolean" and types["an_unmapped_field"] == "int"
+    assert types["lighthouse"] == "boolean" and types["rating"] == "int"
 
 
 def test_empty_table_cleans_to_nothing(spark):
@@ -56,7 +54,7 @@ def test_cleaning_twice_changes_nothing(narrow):
     once = clean_records(narrow)
     twice = clean_records(once)
     assert twice.schema == once.schema
-    assert sorted(twice.collect()) == sorted(once.collect())
+    assert set(twice.collect()) == set(once.collect())
 
 
 def test_flag_values_other_than_zero_and_one(spark):

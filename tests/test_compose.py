@@ -1,41 +1,34 @@
-"""Transform chains and callers' record functions (the dog table is made up for the test)."""
+"""Transform chains and callers' record functions."""
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from easel.operators.compose import chain, filter_records, map_records
 from easel.operators.lineage import stamp_ingestion_time
 
-DOGS = [("labrador", "5", "sneaky pete"), ("chihuahua", "1", "gidget"), ("great dane", "9", "marmaduke")]
+# Made-up ferry crossings.
+CROSSINGS = [("north", 40, None), ("south", 25, "fog"), ("island", 90, "swell")]
+CROSSING = "route string, minutes int, remark string"
 
 
-def test_two_chained_record_maps(spark):
-    dogs = spark.createDataFrame(DOGS, "breed string, bark_strength string, best_name string")
-
-    def stronger(r):
-        return {**r, "bark_strength": int(r["bark_strength"]) + 2}
-
-    def fancy(r):
-        return {**r, "sophisticated_name": f"Sir {r['best_name'].title()} III"}
-
-    out = chain(
-        dogs,
-        lambda d: map_records(d, stronger, "breed string, bark_strength bigint, best_name string"),
-        lambda d: map_records(
-            d, fancy, "breed string, bark_strength bigint, best_name string, sophisticated_name string"
-        ),
-    ).collect()
-    assert len(out) == 3
-    last = [r for r in out if r["breed"] == "great dane"][0]
-    assert (last["bark_strength"], last["sophisticated_name"]) == (11, "Sir Marmaduke III")
+def test_later_maps_see_what_earlier_ones_made(spark):
+    crossings = spark.createDataFrame(CROSSINGS, CROSSING)
+    delayed = chain(
+        crossings,
+        lambda d: map_records(d, lambda r: {**r, "minutes": r["minutes"] + 15 * bool(r["remark"])}, CROSSING),
+        lambda d: map_records(d, lambda r: {**r, "long": r["minutes"] > 39}, f"{CROSSING}, long boolean"),
+        lambda d: d.filter("long").drop("remark"),
+    )
+    assert {tuple(r) for r in delayed.collect()} == {("north", 40, True), ("south", 40, True), ("island", 105, True)}
 
 
 def test_empty_chain_is_identity(spark):
-    dogs = spark.createDataFrame(DOGS, "breed string, bark_strength string, best_name string")
-    assert chain(dogs) is dogs
+    crossings = spark.createDataFrame(CROSSINGS, CROSSING)
+    assert chain(crossings) is crossings
 
 
 def test_map_records_keeps_schema_on_empty_input(spark):
@@ -57,3 +50,15 @@ def test_stamps_share_one_value_within_the_run(spark):
     end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     assert len(stamps) == 1
     assert start - dt.timedelta(seconds=1) <= stamps[0][0] <= end + dt.timedelta(seconds=1)
+
+
+def test_a_time_without_a_zone_is_utc_on_any_host(spark, monkeypatch):
+    noon = dt.datetime(2025, 6, 1, 12)
+    monkeypatch.setenv("TZ", "America/Los_Angeles")
+    time.tzset()
+    try:
+        stamped = stamp_ingestion_time(spark.range(1), at=noon).select(F.unix_timestamp("ingestion_timestamp"))
+        assert stamped.first()[0] == noon.replace(tzinfo=dt.timezone.utc).timestamp()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
