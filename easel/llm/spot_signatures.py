@@ -3,15 +3,14 @@
 A signature is a common word, the anchor, with the content words that follow it; common words
 between them are skipped. Running prose is full of anchors while menus and lists have few, so
 the set of a text's signatures stands for its prose. Two texts are as alike as the Jaccard
-likeness of their sets. Sets whose sizes differ too much cannot reach a wanted likeness, so
-near copies are sought only between neighbouring classes of set size.
+likeness of their sets; sets whose sizes differ too much for a wanted likeness are not compared.
 
-Everything runs as Spark expressions and joins.
+Everything runs as Spark expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Function words of English, German, French and Spanish that a chain skips.
