@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from easel.functions import codes
 from easel.functions.text import title_key
+from easel.operators.segments import next_in_order
 from easel.operators.versions import KEY
 
 
@@ -170,3 +171,16 @@ def shared_titles(latest: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_keys"), F.array_sort(F.collect_list("code")).alias("keys"))
         .filter(F.col("n_keys") >= 2)
     )
+
+
+def missing_episodes(processed: DataFrame) -> DataFrame:
+    """Unbroken runs of episode numbers, from 1 to a season's greatest, that no row has.
+
+    The gap before each present episode is found by an ordered scan that splits large seasons.
+    """
+    present = processed.select("season", "episode").filter("episode >= 1").distinct()
+    placed = next_in_order(present, ["season"], [F.col("episode").desc()], ["episode"])
+    before = F.coalesce("__next_episode", F.lit(0))
+    return placed.filter(F.col("episode") - before > 1).select(
+        "season", (before + 1).alias("first_missing"), (F.col("episode") - 1).alias("last_missing")
+    )

@@ -141,6 +141,22 @@ def summarise_corrections(corrections: DataFrame, key: Sequence[str] = KEY) -> D
     )
 
 
+def validity_periods(
+    df: DataFrame, columns: Sequence[str], key: Sequence[str] = KEY, ts: str = "ingestion_timestamp"
+) -> DataFrame:
+    """What each key showed, from when until when: ``valid_from``, ``valid_to`` and ``columns``.
+
+    A key's state at a time is the newest of its rows with that ``ts``. Consecutive states with
+    equal ``columns`` (NULL equals NULL) are one period; the last one's ``valid_to`` is NULL. Only
+    one row for each key and time is shuffled to the key's task, however often it was written.
+    """
+    states = latest_per_key(df, (*key, ts), newest_first(df, key)).select(*key, ts, F.struct(*columns).alias("__state"))
+    in_time = Window.partitionBy(*key).orderBy(ts)
+    started = states.withColumn("__before", F.lag("__state").over(in_time))
+    started = started.filter(~F.col("__state").eqNullSafe(F.col("__before")))
+    return started.select(*key, F.col(ts).alias("valid_from"), F.lead(ts).over(in_time).alias("valid_to"), "__state.*")
+
+
 def merge_versions(current: DataFrame | None, batch: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Upsert ``batch`` into ``current``: insert missing keys, replace a key when the row is newer.
 

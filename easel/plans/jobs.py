@@ -25,6 +25,7 @@ from easel.operators.graph import linked_by_value
 from easel.operators.ordering import with_position
 from easel.plans import ingest as ingest_plan
 from easel.plans import merge as merge_plan
+from easel.plans import repair
 from easel.plans import runs as run_plan
 from easel.plans.processed import ledger_writes, replay_processed
 from easel.schema import (
@@ -40,7 +41,7 @@ from easel.schema import (
 )
 from easel.session import work_dir
 from easel.sources import catalog, export, parquet
-from easel.sources.tables import LANDING_FILES, LEDGER, RAW_ROWS, RUNS, read_table
+from easel.sources.tables import LANDING_FILES, LEDGER, RAW_ROWS, RETYPED_ROWS, RUNS, read_table
 
 UTC = dt.timezone.utc
 # The default "as of" time of the historical view.
@@ -395,6 +396,19 @@ def flag_corrections_summary(spark: SparkSession, folder: str) -> DataFrame:
     return versions.summarise_corrections(versions.flag_corrections(p, clean_flag_columns(p)))
 
 
+def painting_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each painting's history as validity periods of its title, flags and notes."""
+    p = _processed(spark, folder)
+    flags = clean_flag_columns(p)
+    periods = versions.validity_periods(p, ["title", *flags, "notes"])
+    return with_flag_map(periods, flags, ("season", "episode", "valid_from", "valid_to", "title"), ("notes",))
+
+
+def missing_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of episode numbers that no ingested file has delivered."""
+    return audit.missing_episodes(_processed(spark, folder))
+
+
 def merge_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each ingestion batch, in time order, into a current table kept on disk."""
     p = _processed(spark, folder)
@@ -495,6 +509,12 @@ def flag_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return features.flag_frequencies(latest, clean_flag_columns(latest))
 
 
+def feature_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the paintings with one feature, how many also have another."""
+    latest = _latest(spark, folder)
+    return features.cooccurrence(latest, clean_flag_columns(latest))
+
+
 # Ingest --------------------------------------------------------------------------------------
 
 
@@ -602,6 +622,36 @@ def title_linked_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_paintings(spark: SparkSession, folder: str) -> DataFrame:
-    """Different keys whose newest versions share a title form and differ in at most one flag."""
+    """Different keys whose newest versions differ in a letter of the title and two flags at most."""
     latest = _latest(spark, folder)
     return similarity.near_duplicates(latest, clean_flag_columns(latest))
+
+
+def match_retyped_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines typed again by hand, each with the catalogue's painting that it is a near copy of."""
+    latest = _latest(spark, folder)
+    typed = clean.cast_flags(read_table(spark, folder, RETYPED_ROWS), (*DEFAULT_EXCLUDE, "line_id"))
+    return similarity.best_match(typed, "line_id", latest, clean_flag_columns(latest))
+
+
+# Repairs -------------------------------------------------------------------------------------
+
+
+def remove_uncommitted_rows(spark: SparkSession, folder: str, table: str = "repaired_paintings") -> DataFrame:
+    """Replace the content of ``table`` by the processed rows less the copies unsuccessful runs left."""
+    _, ledger, runs = _bookkeeping(spark, folder)
+    rows = replay_processed(_raw(spark, folder), repair.without_uncommitted_copies(ledger, runs))
+    return processed_report(repair.replace_content(spark, table, rows, work_dir(spark, "repaired")))
+
+
+def recover_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows set aside only for a lower-case or padded code, appended to the processed rows."""
+    base = work_dir(spark, "recover")
+    raw = _raw(spark, folder)
+    rejected = raw.filter(~codes.is_valid("episode"))
+    quarantine = "rejected_paintings"
+    repair.replace_content(spark, quarantine, rejected, f"{base}/quarantine")
+    writes = ledger_writes(read_table(spark, folder, LEDGER))
+    return processed_report(
+        repair.recover_rejected(spark, quarantine, writes, f"{base}/processed-paintings", f"{base}/quarantine-rest")
+    )

@@ -34,9 +34,9 @@ def register_parquet(
 ) -> str:
     """Register (or re-register) the Parquet folder ``path`` as an external table.
 
-    The table is re-created when it points at another folder or the folder's merged schema
-    differs from the registered one, and refreshed otherwise (new files of the same folder).
-    Returns the qualified table name.
+    A registered table gets the columns that the folder has beyond its own and is then pointed at
+    the folder, so readers find a table at any time. It is only re-created where the folder lacks
+    one of its columns or has it in another type. Returns the qualified table name.
     """
     table = name or table_name_for(path)
     qualified = quoted(table)
@@ -44,9 +44,13 @@ def register_parquet(
         qualified = f"{quoted(ensure_database(spark, database))}.{qualified}"
     merged = spark.read.option("mergeSchema", "true").parquet(path).schema
     if spark.catalog.tableExists(qualified.replace("`", "")):
-        same_place = _normalise(table_location(spark, qualified)) == _normalise(path)
-        if same_place and spark.table(qualified).schema == merged:
-            spark.sql(f"REFRESH TABLE {qualified}")
+        known = {f.name.lower(): f.dataType for f in spark.table(qualified).schema}
+        found = {f.name.lower(): f.dataType for f in merged}
+        if known.items() <= found.items():
+            added = [f"{quoted(f.name)} {f.dataType.simpleString()}" for f in merged if f.name.lower() not in known]
+            if added:
+                spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({', '.join(added)})")
+            move_table(spark, qualified, path)
             return qualified
         spark.sql(f"DROP TABLE {qualified}")
     location = path.replace("'", "\\'")
@@ -56,21 +60,6 @@ def register_parquet(
     return qualified
 
 
-def table_location(spark: SparkSession, qualified: str) -> str | None:
-    """The storage location of a catalog table, if it has one."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    return None
-
-
-def _normalise(location: str | None) -> str | None:
-    if location is None:
-        return None
-    return re.sub(r"^file:/+", "/", location).rstrip("/")
-
-
 def register_view(df: DataFrame, name: str) -> str:
     """Register a DataFrame under ``name`` for SQL (a session-scoped view)."""
     df.createOrReplaceTempView(name)

@@ -6,6 +6,7 @@ A catalogue folder holds ``<name>.parquet`` for each table:
 * ``landing_files``: one row per object version that landed in the raw folder.
 * ``ingest_ledger``: one row per landing file written to the processed table by a run.
 * ``ingest_runs``: one row per run of the ingest job.
+* ``retyped_rows``: lines typed again by hand from printed records, not ingested.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ RAW_ROWS = "painting_rows"
 LANDING_FILES = "landing_files"
 LEDGER = "ingest_ledger"
 RUNS = "ingest_runs"
+RETYPED_ROWS = "retyped_rows"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from easel.operators.graph import linked_by_value
-from easel.operators.similarity import near_duplicates
+from easel.operators.similarity import best_match, near_duplicates
 
 
 def brute_components(nodes, edges):
@@ -44,49 +44,58 @@ def test_components_match_union_find(spark):
     assert got == brute_components(nodes, edges)
 
 
+def letters_apart(a, b):
+    """Edit distance by the textbook table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(3)
-    flags = ["a", "b", "c", "d"]
-    rows = []
-    for s in range(1, 4):
-        for e in range(1, 15):
-            title = rng.choice(['"Quiet Cove"', "quiet  cove", "Red Fox", None, ""])
-            rows.append((s, e, title, *[rng.random() < 0.5 if rng.random() > 0.1 else None for _ in flags]))
-    df = spark.createDataFrame(rows, "season int, episode int, title string, a boolean, b boolean, c boolean, d boolean")
-    got = {(r["season"], r["episode"], r["near_season"], r["near_episode"], r["distance"]) for r in near_duplicates(df, flags).collect()}
-
-    def form(t):
-        if t is None:
-            return None
-        t = " ".join(p for p in t.strip().strip('"').lower().split(" ") if p) if t.strip().strip('"') else ""
-        return t or None
-
-    def fs(r):
-        return {f for f, v in zip(flags, r[3:]) if v}
-
-    linked = set()
-    for x in rows:
-        for y in rows:
-            if x[:2] == y[:2] or form(x[2]) is None or form(x[2]) != form(y[2]):
-                continue
-            if len(fs(x) ^ fs(y)) <= 1:
-                linked.add(frozenset([x[:2], y[:2]]))
-    reported = {frozenset([(a, b), (c, d)]) for a, b, c, d, _ in got}
-    assert reported <= linked
-    comps = {}
-    for pair in reported:
-        for k in pair:
-            comps.setdefault(k, set()).update(pair)
-    for pair in linked:
-        a, b = tuple(pair)
-        seen, todo = {a}, [a]
-        while todo:
-            k = todo.pop()
-            for nxt in comps.get(k, ()):
-                if nxt not in seen:
-                    seen.add(nxt)
-                    todo.append(nxt)
-        assert b in seen
+    flags = list("abcdefg")
+    titles = ['"Quiet Cove"', "quiet  cove", "Quiet Cave", "Quit Cove", "uiet Cove", "Quiet Coves", "Red Fox", "x", "xy", None, ""]
+    rows = [
+        (s, e, rng.choice(titles), *[rng.random() < 0.7 if rng.random() > 0.1 else None for _ in flags])
+        for s in range(1, 4)
+        for e in range(1, 20)
+    ]
+    schema = "season int, episode int, title string, " + ", ".join(f"{f} boolean" for f in flags)
+    got = near_duplicates(spark.createDataFrame(rows, schema), flags).collect()
+
+    def form(row):
+        title = (row[2] or "").strip('"').lower().replace("  ", " ")
+        return title, frozenset(f for f, v in zip(flags, row[3:]) if v)
+
+    smallest = {}
+    for row in sorted(rows, key=lambda r: r[:2]):
+        if row[2]:
+            smallest.setdefault(form(row), row[:2])
+    wanted = {(*row[:2], *smallest[form(row)], 0, 0) for row in rows if row[2] and smallest[form(row)] != row[:2]}
+    for (title, shown), key in smallest.items():
+        for (other, also), near in smallest.items():
+            apart = letters_apart(title, other), len(shown ^ also)
+            if near < key and apart[0] <= 1 and apart[1] <= 2:
+                wanted.add((*key, *near, *apart))
+    found = [(r["season"], r["episode"], r["near_season"], r["near_episode"], r["letters_apart"], r["flags_apart"]) for r in got]
+    assert len(found) == len(set(found)) and set(found) == wanted
+    assert {(1, 1), (1, 2), (0, 2)} <= {w[4:] for w in wanted}
+
+
+def test_retyped_lines_find_their_painting(spark):
+    known = spark.createDataFrame(
+        [(1, 1, "Quiet Cove", True, False), (1, 2, "Quiet Cave", True, True), (1, 3, None, True, True)],
+        "season int, episode int, title string, a boolean, b boolean",
+    )
+    typed = spark.createDataFrame(
+        [(10, '"QUIET CAVE"', True, None), (11, "quiet cov", False, False), (12, "other", True, True), (13, None, True, True)],
+        "line_id bigint, title string, a boolean, b boolean",
+    )
+    found = best_match(typed, "line_id", known, ["a", "b"]).collect()
+    assert sorted(map(tuple, found)) == [(10, 1, 2, "quiet cave", 0, 1), (11, 1, 1, "quiet cove", 1, 1)]
 
 
 def test_a_long_chain_forms_one_group(spark):
