@@ -628,7 +628,7 @@ def near_duplicate_paintings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_retyped_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines typed again by hand, each with the catalogue's painting that it is a near copy of."""
+    """Lines typed again by hand, each with the catalogue's painting that it was copied from."""
     latest = _latest(spark, folder)
     typed = clean.cast_flags(read_table(spark, folder, RETYPED_ROWS), (*DEFAULT_EXCLUDE, "line_id"))
     return similarity.best_match(typed, "line_id", latest, clean_flag_columns(latest))

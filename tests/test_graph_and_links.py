@@ -98,6 +98,39 @@ def test_retyped_lines_find_their_painting(spark):
     assert sorted(map(tuple, found)) == [(10, 1, 2, "quiet cave", 0, 1), (11, 1, 1, "quiet cove", 1, 1)]
 
 
+def test_retyped_lines_with_several_errors_match_like_a_comparison_of_all_pairs(spark):
+    """Made-up titles with up to five letters dropped, added or changed, and up to eight flags turned."""
+    rng = random.Random(5)
+    flags = [f"f{i}" for i in range(20)]
+    schema = "title string, " + ", ".join(f"{f} boolean" for f in flags)
+    titles = ["quiet cove", "quiet cave at dusk", "bay", "the old mill and the pond", "mt. alder", "red fox"]
+    known = [(1, e, rng.choice(titles), *[rng.random() < 0.3 for _ in flags]) for e in range(60)]
+    typed = []
+    for line in range(400):
+        _, _, title, *shown = rng.choice(known)
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(title) + 1)
+            title = title[:at] + rng.choice(["", "x", "e"]) + title[at + rng.randrange(2) :]
+        for at in rng.sample(range(20), rng.randrange(9)):
+            shown[at] = not shown[at]
+        typed.append((line, title.strip(), *shown))
+    wanted = set()
+    for line, title, *shown in typed:
+        apart = [(letters_apart(title, k[2]), sum(a != b for a, b in zip(shown, k[3:])), *k[:2]) for k in known if title]
+        near = [a for a in apart if a[0] <= 3 and a[1] <= 6]
+        if near:
+            letters, turned, *key = min(near)
+            wanted.add((line, *key, letters, turned))
+    assert {(3, 6), (3, 0), (0, 6)} <= {w[3:] for w in wanted} and len(wanted) < 400
+    found = best_match(
+        spark.createDataFrame(typed, f"line_id bigint, {schema}"),
+        "line_id",
+        spark.createDataFrame(known, f"season int, episode int, {schema}"),
+        flags,
+    ).drop("title").collect()
+    assert len(found) == len(wanted) and set(map(tuple, found)) == wanted
+
+
 def test_a_long_chain_forms_one_group(spark):
     """Nodes linked in the order 0, n, n-1, ..., 1, where the smallest label has the longest way."""
     order = [0, *range(1000, 0, -1)]
