@@ -2,9 +2,10 @@
 
 Totals by source, language and tokenizer version are sums, so a change only adds signed numbers:
 a new document adds its count, a deleted one subtracts it, and a revised one does both. Each batch
-of changes writes its signed rows to a folder of its own and then one commit row that names the
-folder; readers take committed folders only. A batch that is repeated after its commit changes
-nothing, and what a failed run wrote is never read.
+of changes writes its signed rows and their sums by group to a folder of its own and then one commit
+row that names the folder; readers take committed folders only. Totals add up the sums alone, so they
+cost a row for each batch and group, however many documents there are. A batch that is repeated after
+its commit changes nothing, and what a failed run wrote is never read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ from easel.session import cut_lineage
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 GROUP = ["source", "lang", "tokenizer"]
+SUMS = "source string, lang string, tokenizer string, documents long, tokens long"
+CHANGES = f"doc_id long, {SUMS}"
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
 def count_tokens(text: Column, ranks: bytes) -> Column:
@@ -53,9 +60,9 @@ class TokenTotals:
             return {}
         return {r["batch"]: r["folder"] for r in rows}
 
-    def _changes(self) -> DataFrame:
-        schema = "doc_id long, source string, lang string, tokenizer string, tokens long, documents long"
-        folders = list(self._commits().values())
+    def _committed(self, part: str, schema: str) -> DataFrame:
+        """The ``changes`` or the ``sums`` of all committed batches."""
+        folders = [f"{folder}/{part}" for folder in self._commits().values()]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def apply(self, batch: str, changes: DataFrame) -> bool:
@@ -72,16 +79,16 @@ class TokenTotals:
         new = changes.filter("doc_id IS NOT NULL").groupBy(*key).agg(F.max(F.struct("tokens", "source", "lang")).alias("new"))
         new = cut_lineage(new.select(*key, "new.*"), "changes")
         same = [F.col(f"c.{k}").eqNullSafe(F.col(f"n.{k}")) for k in key]
-        gone = self._changes().alias("c").join(new.alias("n"), same, "left_semi")
+        gone = self._committed("changes", CHANGES).alias("c").join(new.alias("n"), same, "left_semi")
         gone = gone.groupBy("doc_id", *GROUP).agg((-F.sum("tokens")).alias("tokens"), (-F.sum("documents")).alias("documents"))
         added = new.filter("tokens IS NOT NULL").select("doc_id", *GROUP, "tokens", F.lit(1).cast("long").alias("documents"))
-        folder = f"{self.path}/changes/{uuid.uuid4().hex}"
-        added.unionByName(gone.filter("documents <> 0")).write.parquet(folder)
+        folder = f"{self.path}/batches/{uuid.uuid4().hex}"
+        added.unionByName(gone.filter("documents <> 0")).write.parquet(f"{folder}/changes")
+        _summed(self.spark.read.schema(CHANGES).parquet(f"{folder}/changes")).write.parquet(f"{folder}/sums")
         commit = self.spark.createDataFrame([(batch, folder)], "batch string, folder string")
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return True
 
     def totals(self) -> DataFrame:
         """``documents`` and ``tokens`` by source, language and tokenizer, without empty groups."""
-        summed = self._changes().groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        return summed.filter("documents <> 0")
+        return _summed(self._committed("sums", SUMS)).filter("documents <> 0")

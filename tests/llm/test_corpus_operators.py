@@ -185,6 +185,16 @@ def test_totals_follow_changes_once(spark, tmp_folder):
     assert {tuple(r) for r in totals.totals().collect()} == {("s", "de", "t", 1, 7)}
 
 
+def test_totals_read_a_row_for_each_batch_and_group(spark, tmp_folder):
+    totals = token_counts.TokenTotals(spark, tmp_folder)
+    for batch in range(2):
+        docs = spark.range(100 * batch, 100 * batch + 100).selectExpr("id AS doc_id", "'s' AS source", "if(id % 2 = 0, 'en', 'de') AS lang")
+        totals.apply(str(batch), docs.selectExpr("*", "'t' AS tokenizer", "3L AS tokens"))
+    found = totals.totals()
+    assert {tuple(r) for r in found.collect()} == {("s", "en", "t", 100, 300), ("s", "de", "t", 100, 300)}
+    assert spark.read.parquet(*found.inputFiles()).count() == 4
+
+
 def test_boundaries_waste_least():
     rng = random.Random(4)
     for _ in range(30):
