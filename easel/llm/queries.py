@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from easel.llm import (
+    alignment,
+    interpolation,
     language_id,
     length_buckets,
     lexicon_bpe,
@@ -17,6 +19,7 @@ from easel.llm import (
     target_ratio,
     token_counts,
     warc,
+    whitening,
 )
 from easel.llm.columns import without
 from easel.session import cut_lineage, work_dir
@@ -32,7 +35,12 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 def vocabulary_text(name: str, folder: str | None = None) -> str:
     """The content of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+    return vocabulary_bytes(name, folder).decode()
+
+
+def vocabulary_bytes(name: str, folder: str | None = None) -> bytes:
+    """As ``vocabulary_text``, undecoded."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -115,7 +123,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_token_counts(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_tokens`` in place of the text, stored so that texts are read once."""
-    ranks = vocabulary_text("byte_bpe_50k.tiktoken").encode()
+    ranks = vocabulary_bytes("byte_bpe_50k.tiktoken")
     counted = without(docs, "n_tokens").withColumn("n_tokens", token_counts.count_tokens(F.col("text"), ranks))
     return cut_lineage(counted.drop("text"), "token-counts")
 
@@ -131,3 +139,40 @@ def documents_like_trusted(spark: SparkSession, folder: str) -> DataFrame:
     ratios = target_ratio.fit_ratios(docs, grades(spark, folder).filter("grade = 2"))
     found = docs.select("doc_id", target_ratio.verdict(F.col("text"), ratios).alias("found"))
     return found.select("doc_id", "found.*")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to eight whitened components, a row for each.
+
+    Entries become whole numbers, so that counts, sums and deviations are exact. Embeddings that are
+    NULL or hold an entry that is NULL, infinite or undefined are left out.
+    """
+    vectors = spark.read.parquet(table_path(folder, "embeddings")).filter(whitening.usable("embedding"))
+    whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    rows = vectors.select("vec_id", whole.alias("whole"))
+    model = whitening.fit(rows.select("whole"))
+    shares = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues]).cast("array<double>")
+    found = whitening.whiten(model, rows, "whole").select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a bigram model that has not seen the held-out seventh."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = interpolation.score(docs, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), *[c for c in found.columns if c != "doc_id"])
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    return alignment.align(docs, vocabulary_bytes("byte_bpe_50k.tiktoken"), vocabulary_bytes("piece_bpe_32k.model"))

@@ -10,20 +10,16 @@ its commit changes nothing, and what a failed run wrote is never read.
 
 from __future__ import annotations
 
-import base64
 import uuid
 
 import pandas as pd
-import tiktoken
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from easel.llm.byte_pairs import coder
 from easel.session import cut_lineage
 
-# The split of a text into pieces that the byte-level rank files go with.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 GROUP = ["source", "lang", "tokenizer"]
 SUMS = "source string, lang string, tokenizer string, documents long, tokens long"
 CHANGES = f"doc_id long, {SUMS}"
@@ -38,10 +34,8 @@ def count_tokens(text: Column, ranks: bytes) -> Column:
 
     @F.pandas_udf("long")
     def counted(texts: pd.Series) -> pd.Series:
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        coder = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=table, special_tokens={})
-        return texts.map(lambda t: len(coder.encode_ordinary(t)) if t else 0).astype("int64")
+        encode = coder(ranks).encode
+        return texts.map(lambda t: len(encode(t)) if t else 0).astype("int64")
 
     return counted(text)
 
