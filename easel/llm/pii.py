@@ -26,7 +26,8 @@ SPANS = "array<struct<kind: string, start: int, end: int, strict: boolean>>"
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Starts at the first digit of a run only, as later ones would fail alike.
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -37,6 +38,12 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _byte(number: str) -> bool:
+    """Whether a decimal number of any length is at most 255."""
+    number = number.lstrip("0")
+    return len(number) < 3 or (len(number) == 3 and number <= "255")
+
+
 def _checksum(digits: str) -> bool:
     """Luhn's test of a card number."""
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
@@ -59,7 +66,7 @@ def strict_spans(text: str) -> list[Span]:
     """(start, kind, end) of what the strict rules find, leftmost and not overlapping in a kind."""
     spans = list(_emails(text))
     if re.search("[0-9]", text):
-        spans += [(m.start(), "ip", m.end()) for m in _IP.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
+        spans += [(m.start(), "ip", m.end()) for m in _IP.finditer(text) if all(map(_byte, m[0].split(".")))]
         for found in _CARD.finditer(text):
             if 12 <= len(digits := _digits(found[0])) <= 19 and _checksum(digits):
                 spans.append((found.start(), "card", found.end()))
@@ -132,17 +139,21 @@ def _examples(count: int, seed: int) -> Iterator[tuple[str, Span, bool]]:
         "email": ["user99 [at] mail dot example", "jo.doe(at)mail9.example.com", "info [at] example [dot] org"],
     }
     no = {
-        "phone": ["2099-99-99 99", "9999999", "99999999999", "9999999999", "9.99.999.99", "99/99/2099", "999 999 999"],
+        "phone": ["2099-99-99 99", "9999999", "9.99.999.99", "99/99/2099", "999999999999999"],
         "card": ["9999999999999999", "999999999999", "2099-99-99 99 99 99", "9999 9999 9999 9999", "99.99.99.99.99.99"],
         "email": ["meet (at) noon. Then", "look [at] this. Well", "stay (at) home.Now"],
     }
+    # Common telephone formats that other numbers share: only the words before them tell.
+    either = ["99999999999", "9999999999", "999 999 999", "999999999", "99 9999 9999"]
     cues = {"phone": ["call", "tel.", "my phone is", "fax"], "card": ["card", "my visa is"], "email": ["mail", "write to"]}
     plain = ["the of and", "la de que", "order", "invoice no.", "total $", "ref", "version", "id", "was in"]
     for _ in range(count):
         kind, real = rng.choice(("phone", "card", "email")), rng.random() < 0.5
-        pattern = rng.choice((yes if real else no)[kind])
+        shared = kind == "phone" and rng.random() < 0.4
+        pattern = rng.choice(either if shared else (yes if real else no)[kind])
         found = card(pattern) if real and kind == "card" else pattern if kind == "email" else fill(pattern)
-        cue = rng.choice(cues[kind] if rng.random() < (0.9 if real else 0.1) else plain)
+        cued = real if shared else rng.random() < (0.9 if real else 0.1)
+        cue = rng.choice(cues[kind] if cued else plain)
         text = f"{cue} {found} and so on"
         yield text, (len(cue) + 1, kind, len(cue) + 1 + len(found)), real
 

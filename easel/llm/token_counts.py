@@ -50,7 +50,9 @@ class TokenTotals:
         """Folder of each committed batch: one row a batch."""
         try:
             rows = self.spark.read.schema("batch string, folder string").parquet(f"{self.path}/commits").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
         return {r["batch"]: r["folder"] for r in rows}
 

@@ -57,12 +57,13 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYT
     sized = full.select("id", F.sha1(F.encode("payload", "UTF-8")).alias("digest"), F.octet_length("payload").alias("bytes"))
     rows = full.join(resolve_revisits(sized, min_bytes), "id", "left")
     revisit = F.col("refers_to").isNotNull()
+    utc = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     block = F.concat(F.lit(_HTTP), F.when(revisit, "").otherwise(F.col("payload")))
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _header("WARC-Record-ID", _urn(F.col("id"))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1(F.encode("payload", "UTF-8")))),
         _header("WARC-Refers-To", _urn(F.col("refers_to"))),

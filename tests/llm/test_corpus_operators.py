@@ -5,6 +5,9 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import gzip
 import hashlib
 import os
 import random
@@ -216,3 +219,16 @@ def test_batches_fit_the_budget(spark, odd):
     sums = packed.groupBy("batch").agg(F.sum("padded_length").alias("all"), F.count("*").alias("rows"), F.countDistinct("bucket").alias("b"))
     assert sums.filter("all > 1000 AND rows > 1 OR b > 1").count() == 0
     assert length_buckets.pack(rows.limit(0), "n").count() == 0
+
+
+def test_archive_dates_are_utc(spark, tmp_folder):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    before = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        warc.write_archives(spark.createDataFrame([(1, "u", "p")], "id long, url string, payload string"), f"{tmp_folder}/a")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = b"".join(gzip.open(f).read() for f in glob.glob(f"{tmp_folder}/a/*.gz")).decode()
+    found = dt.datetime.fromisoformat(re.search("WARC-Date: (.*)\r", text)[1])
+    assert before <= found <= dt.datetime.now(dt.timezone.utc)
