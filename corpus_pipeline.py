@@ -18,15 +18,21 @@ from easel.sources.tables import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier finds good and clean."""
+    """Documents that the quality classifier finds good and clean.
+
+    Without ratings that reach the best grade there is nothing to tell good documents by: all stay.
+    """
     model = queries.quality_model(docs, queries.grades(spark, sf_dir))
+    if len(model.thresholds) < 2:
+        return docs
     chance = ordinal_quality.score(model, F.col("text"), wanted=2)["tail_probability"]
     return docs.filter(chance >= queries.KEEP_FROM)
 
 
 def keep_like_trusted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    ratios = target_ratio.fit_ratios(docs, queries.grades(spark, sf_dir).filter("grade = 2"))
+    """Documents that pass the quality rules, compared with the raw documents as a whole."""
+    raw = spark.read.parquet(table_path(sf_dir, "documents"))
+    ratios = target_ratio.fit_ratios(raw, queries.grades(spark, sf_dir).filter("grade = 2"))
     return docs.filter(target_ratio.verdict(F.col("text"), ratios)["kept"])
 
 
