@@ -41,6 +41,7 @@ from easel.schema import (
 )
 from easel.session import work_dir
 from easel.sources import catalog, export, parquet
+from easel.sources.published import PublishedTable
 from easel.sources.tables import LANDING_FILES, LEDGER, RAW_ROWS, RETYPED_ROWS, RUNS, read_table
 
 UTC = dt.timezone.utc
@@ -598,10 +599,12 @@ def compact_table(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_table(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
     """Discover, ingest pending files, register: the processed table after the run."""
     landing, ledger, runs = _bookkeeping(spark, folder)
-    target = _target(spark, "refresh")
-    return processed_report(
-        merge_plan.refresh(spark, _raw(spark, folder), landing, ledger, runs, target, at or _now())
+    base, raw = work_dir(spark, "refresh"), _raw(spark, folder)
+    processed, quarantine = (
+        PublishedTable(spark, f"{base}/{name}", catalog.table_name_for(f"{base}-{name}")) for name in ("processed", "quarantine")
     )
+    processed.append(replay_processed(raw, ledger))
+    return processed_report(merge_plan.refresh(spark, raw, landing, ledger, runs, processed, quarantine, at or _now()))
 
 
 # Links between paintings ---------------------------------------------------------------------
@@ -638,20 +641,19 @@ def match_retyped_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_uncommitted_rows(spark: SparkSession, folder: str, table: str = "repaired_paintings") -> DataFrame:
-    """Replace the content of ``table`` by the processed rows less the copies unsuccessful runs left."""
+    """Remove the copies that unsuccessful runs left from the processed table, here named ``table``."""
     _, ledger, runs = _bookkeeping(spark, folder)
-    rows = replay_processed(_raw(spark, folder), repair.without_uncommitted_copies(ledger, runs))
-    return processed_report(repair.replace_content(spark, table, rows, work_dir(spark, "repaired")))
+    rows = replay_processed(_raw(spark, folder), ledger, extra=("file_id", "run_id"))
+    repair.replace_content(spark, table, rows, work_dir(spark, "processed"))
+    return processed_report(repair.remove_uncommitted(spark, table, ledger, runs, work_dir(spark, "repaired")))
 
 
 def recover_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows set aside only for a lower-case or padded code, appended to the processed rows."""
+    """Rows set aside only for a lower-case or padded code, as the processed table holds them afterwards."""
     base = work_dir(spark, "recover")
-    raw = _raw(spark, folder)
-    rejected = raw.filter(~codes.is_valid("episode"))
-    quarantine = "rejected_paintings"
-    repair.replace_content(spark, quarantine, rejected, f"{base}/quarantine")
-    writes = ledger_writes(read_table(spark, folder, LEDGER))
-    return processed_report(
-        repair.recover_rejected(spark, quarantine, writes, f"{base}/processed-paintings", f"{base}/quarantine-rest")
-    )
+    raw, ledger = _raw(spark, folder), read_table(spark, folder, LEDGER)
+    quarantine, path = "rejected_paintings", f"{base}/processed-paintings"
+    repair.replace_content(spark, quarantine, raw.filter(~codes.is_valid("episode")), f"{base}/quarantine")
+    replay_processed(raw, ledger).write.parquet(path)
+    repair.recover_rejected(spark, quarantine, ledger_writes(ledger), path, f"{base}/quarantine-rest")
+    return processed_report(parquet.read_parquet_folder(spark, path).filter(~codes.is_valid("season_episode_text")))

@@ -34,6 +34,18 @@ def replace_content(spark: SparkSession, table: str, rows: DataFrame, path: str)
     return spark.table(register_parquet(spark, path, table))
 
 
+def remove_uncommitted(spark: SparkSession, table: str, ledger: DataFrame, runs: DataFrame, path: str) -> DataFrame:
+    """Take the copies that unsuccessful runs left of committed files out of ``table``.
+
+    The table's rows carry ``file_id`` and ``run_id``. What stays is written to the new folder
+    ``path``; until that has succeeded the table keeps its content.
+    """
+    write = ["file_id", "run_id"]
+    kept = without_uncommitted_copies(ledger, runs).select(*write)
+    left = cut_lineage(ledger.select(*write).distinct().join(kept, write, "left_anti"), "left-copies")
+    return replace_content(spark, table, spark.table(table).join(left, write, "left_anti"), path)
+
+
 def repaired_code(code: str = "episode") -> Column:
     """An episode code without outer spaces and with ASCII letters in upper case."""
     letters = "abcdefghijklmnopqrstuvwxyz"

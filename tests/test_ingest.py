@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from easel.plans import ingest, jobs, runs
+from easel.plans import ingest, jobs, merge, runs
 from easel.plans.processed import replay_processed
+from easel.sources.published import PublishedTable
 from easel.sources.tables import read_table
 
 from catalogue import write_catalogue
@@ -97,3 +98,24 @@ def test_refresh_table_adds_pending_rows(spark, folder):
 def test_merge_latest_versions_equals_latest(spark, folder):
     merged = sorted(jobs.merge_latest_versions(spark, folder).collect())
     assert merged == sorted(jobs.latest_per_key(spark, folder).collect())
+
+
+@pytest.mark.parametrize("step", ["found_types", "cut_lineage"])
+def test_a_failed_refresh_leaves_the_table_as_it_was(spark, folder, monkeypatch, step):
+    raw, landing, ledger, run_log = tables(spark, folder)
+    processed, aside = (PublishedTable(spark, f"{folder}/{n}", f"{n}_{step}") for n in ("done", "aside"))
+    processed.append(replay_processed(raw, ledger))
+    before = sorted(processed.open().collect(), key=str)
+
+    def fail(*_, **__):
+        raise RuntimeError("made to fail")
+
+    at = dt.datetime(2024, 3, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, step, fail)
+        with pytest.raises(RuntimeError):
+            merge.refresh(spark, raw, landing, ledger, run_log, processed, aside, at)
+    assert sorted(processed.open().collect(), key=str) == before
+    files = {c["folder"] for c in processed.commits()}
+    after = merge.refresh(spark, raw, landing, ledger, run_log, processed, aside, at)
+    assert after.count() == len(before) + 3 and files < {c["folder"] for c in processed.commits()}
