@@ -40,9 +40,9 @@ from easel.schema import (
     with_flag_map,
 )
 from easel.session import work_dir
-from easel.sources import catalog, export, parquet
+from easel.sources import catalog, export, layout, parquet
 from easel.sources.published import PublishedTable
-from easel.sources.tables import LANDING_FILES, LEDGER, RAW_ROWS, RETYPED_ROWS, RUNS, read_table
+from easel.sources.tables import LANDING_FILES, LEDGER, RAW_ROWS, RETYPED_ROWS, RUNS, read_table, table_path
 
 UTC = dt.timezone.utc
 # The default "as of" time of the historical view.
@@ -251,16 +251,7 @@ def stamp_ingestion_time(spark: SparkSession, folder: str, at: dt.datetime | Non
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each catalogue table."""
-    parts = [
-        read_table(spark, folder, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in (RAW_ROWS, LANDING_FILES, LEDGER, RUNS)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return layout.footer_counts(spark, {name: table_path(folder, name) for name in (RAW_ROWS, LANDING_FILES, LEDGER, RUNS)})
 
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
