@@ -6,15 +6,18 @@ holds a large share of all rows costs one partial row per task, never one giant
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from easel.functions import codes
 from easel.functions.text import title_key
 from easel.operators.segments import next_in_order
 from easel.operators.versions import KEY
+from easel.session import cut_lineage
 
 
 def invalid_flag_values(raw: DataFrame, flags: Sequence[str]) -> DataFrame:
@@ -184,3 +187,28 @@ def missing_episodes(processed: DataFrame) -> DataFrame:
     return placed.filter(F.col("episode") - before > 1).select(
         "season", (before + 1).alias("first_missing"), (F.col("episode") - 1).alias("last_missing")
     )
+
+
+def file_contradictions(raw: DataFrame, flags: Sequence[str]) -> DataFrame:
+    """Per file, how many flag values it gives and how many of them other files contradict.
+
+    A value counts (``n_compared``) where the other files' rows of the same painting have a majority
+    for that flag, and is contrary if it differs from it. Rows are first summed by painting and file,
+    so one often resent painting costs a row for each file. A file without a valid code has zeros.
+    """
+    keyed = raw.withColumns({"__season": codes.season_number("episode"), "__episode": codes.episode_number("episode")})
+    sides = [F.count_if(test).alias(f"{side}_{f}") for f in flags for side, test in (("yes", F.col(f) != 0), ("no", F.col(f) == 0))]
+    key = ["__season", "__episode"]
+    own = cut_lineage(keyed.dropna(subset=key).groupBy(*key, "file_id").agg(*sides), "by-file")
+    names = [c for c in own.columns if c not in (*key, "file_id")]
+    both = own.join(own.groupBy(*key).agg(*[F.sum(c).alias(f"all_{c}") for c in names]), key)
+
+    def judged(flag: str) -> tuple[Column, Column]:
+        yes, no = F.col(f"yes_{flag}"), F.col(f"no_{flag}")
+        lead = (F.col(f"all_yes_{flag}") - yes) - (F.col(f"all_no_{flag}") - no)
+        return F.when(lead != 0, yes + no).otherwise(0), F.when(lead > 0, no).when(lead < 0, yes).otherwise(0)
+
+    compared, contrary = (reduce(operator.add, column) for column in zip(*map(judged, flags)))
+    found = both.groupBy("file_id").agg(F.sum(compared).alias("n_compared"), F.sum(contrary).alias("n_contrary"))
+    found = raw.select("file_id").distinct().join(found, "file_id", "left").fillna(0, ["n_compared", "n_contrary"])
+    return found.withColumn("share", F.when(F.col("n_compared") > 0, F.col("n_contrary") / F.col("n_compared")))

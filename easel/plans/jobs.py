@@ -268,6 +268,12 @@ def invalid_flag_values(spark: SparkSession, folder: str) -> DataFrame:
     return audit.invalid_flag_values(raw, raw_flag_columns(raw))
 
 
+def file_contradictions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each landing file's features contradict what other files say."""
+    raw = _raw(spark, folder)
+    return audit.file_contradictions(raw, raw_flag_columns(raw))
+
+
 def duplicate_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     return audit.duplicate_raw_rows(_raw(spark, folder))
 

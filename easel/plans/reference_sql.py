@@ -340,3 +340,27 @@ FROM (SELECT {_strip_quotes('title')} AS title, season, episode FROM ({_LATEST})
 WHERE title IS NOT NULL AND title <> ''
 GROUP BY title HAVING count(*) >= 2
 """
+
+# Per file, its flag values and those that differ from the majority of other files.
+FILE_CONTRADICTIONS = f"""
+WITH keyed AS (
+    SELECT * EXCLUDE (episode, title, notes), {_SEASON} AS season, {_EPISODE} AS number
+    FROM painting_rows WHERE {_VALID}
+),
+cells AS (UNPIVOT keyed ON COLUMNS(* EXCLUDE (file_id, season, number)) INTO NAME flag VALUE given),
+own AS (
+    SELECT file_id, season, number, flag, count(*) FILTER (given <> 0) AS yes, count(*) FILTER (given = 0) AS no
+    FROM cells GROUP BY ALL
+),
+judged AS (
+    SELECT *, (sum(yes) OVER same - yes) - (sum(no) OVER same - no) AS lead
+    FROM own WINDOW same AS (PARTITION BY season, number, flag)
+),
+counted AS (
+    SELECT file_id, sum(yes + no) AS compared, sum(CASE WHEN lead > 0 THEN no ELSE yes END) AS contrary
+    FROM judged WHERE lead <> 0 GROUP BY file_id
+)
+SELECT file_id, coalesce(compared, 0)::BIGINT AS n_compared, coalesce(contrary, 0)::BIGINT AS n_contrary,
+       contrary / compared AS share
+FROM (SELECT DISTINCT file_id FROM painting_rows) LEFT JOIN counted USING (file_id)
+"""

@@ -32,6 +32,7 @@ CASES = {
     "match_count": (jobs.match_count_rows, sql.MATCH_COUNT),
     "format_label": (jobs.format_label, sql.FORMAT_LABEL),
     "duplicate_raw_rows": (jobs.duplicate_raw_rows, sql.DUPLICATE_RAW_ROWS),
+    "file_contradictions": (jobs.file_contradictions, sql.FILE_CONTRADICTIONS),
     "row_count": (jobs.row_count, sql.ROW_COUNT),
     "stale_wins": (jobs.stale_wins, sql.STALE_WINS),
     "invalid_flag_values": (jobs.invalid_flag_values, sql.INVALID_FLAG_VALUES),
