@@ -39,10 +39,10 @@ def footer_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     session.conf.set("spark.sql.sources.useV1SourceList", "")
     session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     counts = [
-        # The count of a folder without any row comes back as NULL.
+        # A folder without rows gives NULL, which Spark holds impossible for a count and so would not coalesce.
         session.read.parquet(path)
         .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("long").alias("row_count"))
+        .select(F.lit(name).alias("table_name"), F.greatest("rows", F.lit(0)).cast("long").alias("row_count"))
         for name, path in paths.items()
     ]
     return reduce(DataFrame.unionByName, counts)
