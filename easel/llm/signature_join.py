@@ -5,9 +5,13 @@ of the rarest signatures of each: among the ``n - ceil(t * n) + 1`` rarest of a
 So sets are dealt into length classes as wide as that factor, each set goes to its own class and the
 next one, and only sets that share a rare signature within a class can meet.
 
-Within such a group every set is first compared with the group's smallest id. That links most groups
-of copies without forming their pairs. Sets which then still belong apart from that smallest id are
-compared with the rest of their group, so no link is lost.
+The place of the first signature that two sets share, counted from the rarest, bounds what they can
+share in all: those before it are not in the other set. Pairs under the wanted likeness by that bound
+are not compared.
+
+Within a group every set is first compared with one of them, that which has fewest signatures rarer
+than the group's. That links most groups of copies without forming their pairs. Sets which then still
+belong apart from it are compared with the rest of their group, so no link is lost.
 
 Everything runs as DataFrame operations.
 """
@@ -45,14 +49,18 @@ def _frequencies(sets: DataFrame) -> Column:
 
 
 def _postings(sets: DataFrame, at_least: float) -> DataFrame:
-    """``node``, ``size``, ``home`` and ``meet`` for each rare signature and length class of a set."""
+    """``node``, ``size`` and, for each of a set's rare signatures and length classes, ``meet``, ``at``, ``home``.
+
+    ``at`` is the signature's place in the set, 1 for the rarest.
+    """
     frequencies, size = _frequencies(sets), F.size("spots")
     by_rarity = F.sort_array(F.transform("spots", lambda s: F.struct(F.get(frequencies, _counter(s)).alias("sets"), s.alias("spot"))))
     rarest = F.slice(by_rarity, 1, size - F.ceil(size * at_least - _SLACK).cast("int") + 1)
     # A little wider than the factor, so that sizes exactly that far apart are neighbours.
     length_class = F.floor(F.log(size) / (-1.001 * math.log(at_least)))
-    meets = F.flatten(F.transform(rarest, lambda r: F.array(*[
-        F.struct(F.xxhash64(r["spot"], length_class + step).alias("meet"), F.lit(step == 0).alias("home")) for step in (0, 1)
+    meets = F.flatten(F.transform(rarest, lambda r, i: F.array(*[
+        F.struct(F.xxhash64(r["spot"], length_class + step).alias("meet"), (i + 1).alias("at"), F.lit(step == 0).alias("home"))
+        for step in (0, 1)
     ])))
     return sets.select("node", size.alias("size"), F.explode(meets).alias("m")).select("node", "size", "m.*")
 
@@ -64,32 +72,42 @@ def _links(pairs: DataFrame, sets: DataFrame, at_least: float) -> DataFrame:
     return both.filter(likeness(F.col("src_spots"), F.col("dst_spots"), at_least) >= at_least - _SLACK).select("src", "dst")
 
 
-def _sizes_fit(a: str, b: str, at_least: float) -> Column:
-    return F.least(a, b) >= F.greatest(a, b) * at_least - _SLACK
+def _may_be_alike(other: str, at_least: float) -> Column:
+    """Whether two sets can be alike enough if the signature by which they meet is the first they share."""
+    shared = 1 + F.least(F.col("size") - F.col("at"), F.col(f"{other}_size") - F.col(f"{other}_at"))
+    return shared >= (F.col("size") + F.col(f"{other}_size")) * (at_least / (1 + at_least)) - _SLACK
 
 
 def _all_links(sets: DataFrame, at_least: float) -> DataFrame:
     """Links whose components are those of all pairs of ``sets`` with that likeness."""
     posted = cut_lineage(_postings(sets, at_least), "postings")
-    groups = posted.groupBy("meet").agg(F.min(F.struct("node", "size")).alias("first"), F.count(F.lit(1)).alias("members"))
-    groups = groups.filter("members > 1").select("meet", F.col("first.node").alias("first"), F.col("first.size").alias("first_size"))
+    groups = posted.groupBy("meet").agg(F.min(F.struct("at", "node", "size")).alias("first"), F.count(F.lit(1)).alias("members"))
+    groups = groups.filter("members > 1").select(
+        "meet", F.col("first.node").alias("first"), F.col("first.size").alias("first_size"), F.col("first.at").alias("first_at")
+    )
     met = cut_lineage(posted.join(groups, "meet"), "meetings")
     release(posted)
-    to_first = met.filter((F.col("node") != F.col("first")) & _sizes_fit("size", "first_size", at_least))
+    to_first = met.filter((F.col("node") != F.col("first")) & _may_be_alike("first", at_least))
     links = cut_lineage(_links(to_first.select(F.col("node").alias("src"), F.col("first").alias("dst")), sets, at_least), "links")
 
     parts = connected_components(links)
     own, firsts = parts.toDF("node", "part"), parts.toDF("first", "first_part")
     met = met.join(own, "node", "left").join(firsts, "first", "left").select(
-        "meet", "node", "size", "home", F.coalesce("part", "node").alias("part"), F.coalesce("first_part", "first").alias("first_part")
+        "meet",
+        "node",
+        "size",
+        "at",
+        "home",
+        F.coalesce("part", "node").alias("part"),
+        F.coalesce("first_part", "first").alias("first_part"),
     )
     met = cut_lineage(met, "meetings")
-    apart = met.filter("part <> first_part").select("meet", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "home", "part")])
+    apart = met.filter("part <> first_part").select("meet", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "at", "home", "part")])
     pairs = met.join(apart, "meet").filter(
         (F.col("part") != F.col("other_part"))
         & (F.col("home") | F.col("other_home"))
         & ((F.col("part") == F.col("first_part")) | (F.col("node") < F.col("other_node")))
-        & _sizes_fit("size", "other_size", at_least)
+        & _may_be_alike("other", at_least)
     )
     # Smaller id first, so that a pair which meets in several groups is compared once.
     pairs = pairs.select(F.least("node", "other_node").alias("src"), F.greatest("node", "other_node").alias("dst"))
