@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from easel.functions import codes
 from easel.functions import text
 from easel.functions.flags import match_count
-from easel.operators import audit, clean, compose, features, lineage, similarity, versions
+from easel.operators import audit, clean, clusters, compose, features, lineage, similarity, versions
 from easel.operators.graph import linked_by_value
 from easel.operators.ordering import with_position
 from easel.plans import ingest as ingest_plan
@@ -634,6 +634,12 @@ def match_retyped_rows(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.best_match(typed, "line_id", latest, clean_flag_columns(latest))
 
 
+def painting_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All paintings in ten groups with similar features; the groups' own features are written beside."""
+    latest = _latest(spark, folder)
+    return clusters.cluster(latest, clean_flag_columns(latest), f"{work_dir(spark, 'painting-clusters')}/groups")
+
+
 # Repairs -------------------------------------------------------------------------------------
 
 
