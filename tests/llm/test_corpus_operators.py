@@ -12,6 +12,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -176,6 +177,24 @@ def test_archives_round_trip(spark, tmp_folder):
         assert found[number] == (len(raw), hashlib.sha1(raw).hexdigest(), *again)
 
 
+def test_repeated_ids_keep_one_record_a_row(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 6_000)
+    rng = random.Random(8)
+    payloads = [None, "tiny", *(letter * 1_500 for letter in "abc")]
+    pages = [(rng.choice([None, *range(12)]), "u", rng.choice(payloads)) for _ in range(80)]
+    warc.write_archives(spark.createDataFrame(pages, "id long, url string, payload string").coalesce(1), f"{tmp_folder}/a")
+    wanted = []
+    for number, _, payload in pages:
+        raw = (payload or "").encode()
+        last = max(n for n, _, p in pages if p == payload and n is not None)
+        again = len(raw) >= 1_000 and number is not None and number < last
+        wanted.append((number, len(raw), hashlib.sha1(raw).hexdigest(), "revisit" if again else "response", last if again else None))
+    assert Counter(map(tuple, warc.describe_archives(spark, f"{tmp_folder}/a").collect())) == Counter(wanted)
+    assert len(glob.glob(f"{tmp_folder}/a/*.gz")) > 10
+    warc.write_archives(spark.createDataFrame([], "id long, url string, payload string"), f"{tmp_folder}/none")
+    assert warc.describe_archives(spark, f"{tmp_folder}/none").count() == 0
+
+
 def test_totals_follow_changes_once(spark, tmp_folder):
     totals = token_counts.TokenTotals(spark, tmp_folder)
     schema = "doc_id long, source string, lang string, tokenizer string, tokens long"
