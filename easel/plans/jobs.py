@@ -26,6 +26,7 @@ from easel.operators.ordering import with_position
 from easel.plans import ingest as ingest_plan
 from easel.plans import merge as merge_plan
 from easel.plans import repair
+from easel.plans import retyped
 from easel.plans import runs as run_plan
 from easel.plans.processed import ledger_writes, replay_processed
 from easel.schema import (
@@ -634,6 +635,14 @@ def match_retyped_rows(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.best_match(typed, "line_id", latest, clean_flag_columns(latest))
 
 
+def import_retyped_rows(spark: SparkSession, folder: str, at: dt.datetime | None = None) -> DataFrame:
+    """Add the hand-typed paintings that the processed table lacks; the outcome of every line."""
+    base = work_dir(spark, "import-retyped")
+    processed, aside = (PublishedTable(spark, f"{base}/{name}", catalog.table_name_for(f"{base}-{name}")) for name in ("processed", "aside"))
+    processed.append(_processed(spark, folder), spark.createDataFrame([], retyped.OUTCOMES))
+    return retyped.import_lines(read_table(spark, folder, RETYPED_ROWS), processed, aside, at or _now(), table_path(folder, RETYPED_ROWS))
+
+
 def painting_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """All paintings in ten groups with similar features; the groups' own features are written beside."""
     latest = _latest(spark, folder)
