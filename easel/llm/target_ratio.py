@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 # Documents by which the trusted multinomial is fitted at most.
 TRUSTED_LIMIT = 20_000
-# Occurrences that each bucket is taken to have as often in trusted text as in the corpus, so that
-# rare words, which only some documents hold, weigh nothing.
-PRIOR = 50
+# Occurrences that each bucket is taken to have as often in trusted text as in the corpus, as a share
+# of the trusted occurrences in a mean bucket. Rare words, which only some documents hold, then weigh
+# little, and a text is judged alike at every corpus size.
+PRIOR = 0.25
 # Mean log-likelihood ratio from which a document is kept.
 THRESHOLD = -0.05
 
@@ -103,7 +104,8 @@ def fit_ratios(df: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_c
     for row in counted.collect():  # one row a bucket at most
         corpus[row["bucket"]], target[row["bucket"]] = row["corpus"], row["trusted"]
     share = sum(target) / max(1, sum(corpus))
-    return [math.log((t + PRIOR) / (c * share + PRIOR)) for t, c in zip(target, corpus)]
+    prior = max(1.0, PRIOR * sum(target) / BUCKETS)
+    return [math.log((t + prior) / (c * share + prior)) for t, c in zip(target, corpus)]
 
 
 def verdict(text: Column, ratios: list[float], threshold: float = THRESHOLD) -> Column:

@@ -165,6 +165,18 @@ def test_emails_match_the_plain_pattern():
         assert [(a, b) for a, _, b in pii._emails(text)] == [m.span() for m in plain.finditer(text)]
 
 
+def test_ratios_do_not_depend_on_corpus_size(spark, monkeypatch):
+    monkeypatch.setattr(target_ratio, "BUCKETS", 64)
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(90)]
+    docs = [(i, prose(rng, words[: 60 + 30 * (i % 2)], 80)) for i in range(40)]
+    found = []
+    for copies in (1, 5):
+        rows = spark.createDataFrame([(i + 100 * c, t) for i, t in docs for c in range(copies)], "doc_id long, text string")
+        found.append(target_ratio.fit_ratios(rows, rows.filter("doc_id % 2 = 0")))
+    assert np.allclose(*found) and max(found[0]) > 0.1 > -0.1 > min(found[0])
+
+
 def test_archives_round_trip(spark, tmp_folder):
     big = "<p>WARC/1.1\r\n\r\nü</p>" * 80
     pages = [(1, "http://a", big), (2, None, "small"), (3, "http://c", big), (4, "http://d", None), (5, "x\ny", "small"), (6, "http://f", big)]
