@@ -33,8 +33,6 @@ from easel.llm.batch_merge import BatchMerger, word_bytes
 from easel.llm.columns import chunks, without
 from easel.session import cut_lineage, release
 
-# Frequent words are counted in one text of this many; every text is encoded all the same.
-SHARE = 8
 # Separators that str.split() takes for white space and Unicode does not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
@@ -229,13 +227,13 @@ class Lexicon:
         return found
 
 
-def frequent_words(df: DataFrame, text_col: str = "text", size: int = 100_000, share: int = SHARE) -> list[str]:
-    """At most ``size`` words: the most frequent ones of one text in ``share``, picked by its hash.
+def frequent_words(df: DataFrame, text_col: str = "text", size: int = 100_000) -> list[str]:
+    """At most ``size`` words: the most frequent ones of all texts.
 
     Words are taken by classes of about equal frequency, most frequent first, as long as whole
     classes fit, so only the words taken reach the Spark driver. A word must occur twice.
     """
-    words = df.filter(F.pmod(F.xxhash64(text_col), F.lit(share)) == 0).select(F.explode(F.split(F.col(text_col), r"\s+")).alias("word"))
+    words = df.select(F.explode(F.split(F.col(text_col), r"\s+")).alias("word"))
     counted = words.groupBy("word").count().filter("count > 1 and length(word) between 1 and 40")
     counted = cut_lineage(counted.select("word", F.floor(16 * F.log2("count")).alias("class")), "words")
     least, room = None, size

@@ -263,3 +263,9 @@ def test_archive_dates_are_utc(spark, tmp_folder):
     text = b"".join(gzip.open(f).read() for f in glob.glob(f"{tmp_folder}/a/*.gz")).decode()
     found = dt.datetime.fromisoformat(re.search("WARC-Date: (.*)\r", text)[1])
     assert before <= found <= dt.datetime.now(dt.timezone.utc)
+
+
+def test_frequent_words_are_counted_in_every_text(spark):
+    texts = [(f"word{i} word{i}",) for i in range(32)]
+    found = lexicon_bpe.frequent_words(spark.createDataFrame(texts, "text string"))
+    assert sorted(found) == sorted(f"word{i}" for i in range(32))
